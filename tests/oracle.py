@@ -31,7 +31,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return float(f"{f:.9g}") if f != 0 else 0.0
+        return f
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -45,9 +45,25 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return repr(v)
+
+
 def canon(rows):
     out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(_sort_key(r)))
+
+
+def same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_matches(df, sql: str, tables_dir: str):
@@ -56,5 +72,5 @@ def assert_matches(df, sql: str, tables_dir: str):
     got = canon([tuple(r) for r in df.collect()])
     want = canon(expected)
     assert len(got) == len(want), (len(got), len(want))
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not same(g, w)]
     assert not diffs, diffs[:5]
