@@ -47,7 +47,7 @@ def _norm(v):
 
 def _sort_key(v):
     if isinstance(v, float):
-        return f"{v:.6g}"
+        return repr(v) if v.is_integer() else f"{v:.6g}"
     if isinstance(v, tuple):
         return tuple(_sort_key(x) for x in v)
     return repr(v)
