@@ -67,12 +67,15 @@ PROFILE_COLUMNS = ["rchg_p", "size", *VOICE_MEASURES, "data_in_MB", "non_bonus_r
 def combo_profile(kpis: DataFrame, circle: str, n: int = TOP_COMBOS,
                   divisors: dict = DATA_DIVISOR) -> DataFrame:
     """Usage and revenue profile of a circle's top ``n`` combinations: size,
-    KPI means, data in MB, and the signed ARPU statistics (17 columns)."""
+    KPI means, data in MB, and the signed ARPU statistics (17 columns).
+
+    One aggregation computes every combination's profile together with its
+    size; the top-n cut is then taken on that small per-combination table, so
+    the KPI rows are read once and never joined back.
+    """
     rows = kpis.where(F.col("circle") == circle)
-    top = top_combos(rows, n)
-    kept = keep_top_combos(rows, top)
     divisor = float(divisors.get(circle, 1.0))
-    agg = kept.groupBy("rchg_p").agg(
+    agg = rows.groupBy("rchg_p").agg(
         F.count(F.lit(1)).alias("size"),
         *[F.avg(m).alias(m) for m in VOICE_MEASURES],
         (F.avg("data") / F.lit(divisor)).alias("data_in_MB"),
@@ -81,4 +84,4 @@ def combo_profile(kpis: DataFrame, circle: str, n: int = TOP_COMBOS,
         *signed_arpu_columns(),
         F.avg("net_arpu").alias("net_arpu"),
         F.avg("aon").cast("double").alias("aon"))
-    return agg.select(*PROFILE_COLUMNS)
+    return ranked_combos(agg, n).select(*PROFILE_COLUMNS)

@@ -11,7 +11,7 @@ from prepaidlens.operators import scaling as S
 from prepaidlens.operators import segments as G
 from prepaidlens.plans import sqlparts as Q
 from prepaidlens.plans.kpi_jobs import kpi_table
-from prepaidlens.session import run_dir
+from prepaidlens.session import run_dir, shared_dir
 from prepaidlens.sources import sinks
 
 KPIS = f"WITH {Q.kpis_cte(KPI_PRESETS)}"
@@ -128,7 +128,8 @@ def _clip_sql(c: str) -> str:
 
 def winsorized_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pooled KPI clipped to its pooled 1st and 99th percentiles."""
-    p = pooled(spark, tables_dir)
+    shared_dir(spark)
+    p = pooled(spark, tables_dir).checkpoint(eager=True)
     return S.winsorize(p, S.ScalingBounds.fit(p))
 
 
@@ -138,7 +139,14 @@ FROM pooled, bounds"""
 
 
 def normalized(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, S.ScalingBounds, DataFrame]:
-    p = pooled(spark, tables_dir)
+    """Pooled rows, their fitted bounds and the scaled rows.
+
+    The pooled table is read twice (fit, then transform), so it is
+    checkpointed once into the shared folder: the KPI build runs a single
+    time and the lineage of both passes starts from the written copy.
+    """
+    shared_dir(spark)
+    p = pooled(spark, tables_dir).checkpoint(eager=True)
     bounds = S.ScalingBounds.fit(p)
     return S.normalize(p, bounds), bounds, p
 
