@@ -213,7 +213,11 @@ def usage_segmentation(spark: SparkSession, tables_dir: str, circle: str = "MP",
 
 
 def _stand_in(spark: SparkSession, tables_dir: str, circle: str = "MP") -> DataFrame:
-    return G.stand_in_segments(pooled(spark, tables_dir).where(F.col("circle") == circle))
+    """The circle's pooled rows with stand-in labels, checkpointed because the
+    summaries read them several times (moments, then rank selection)."""
+    shared_dir(spark)
+    return G.stand_in_segments(pooled(spark, tables_dir).where(F.col("circle") == circle)) \
+        .checkpoint(eager=True)
 
 
 def segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from prepaidlens.operators import baskets as B
 from prepaidlens.operators import itemsets as I
 from prepaidlens.plans import sqlparts as Q
 from prepaidlens.plans.common import study
-from prepaidlens.session import run_dir
+from prepaidlens.session import run_dir, shared_dir
 from prepaidlens.sources import sinks
 
 MIN_SUPPORT = 0.01
@@ -45,7 +45,10 @@ def bonus_itemset_mining(spark: SparkSession, tables_dir: str, min_support: floa
                          month: int = STUDY_MONTH) -> DataFrame:
     """Frequent bonus-amount itemsets per circle with printable report lines;
     the report lines are written per circle."""
-    found = I.itemsets_by_circle(_baskets(spark, tables_dir, month), CIRCLES, min_support)
+    # Each circle is mined by its own fit; the baskets are built once.
+    shared_dir(spark)
+    baskets = _baskets(spark, tables_dir, month).checkpoint(eager=True)
+    found = I.itemsets_by_circle(baskets, CIRCLES, min_support)
     result = found.withColumn("report_line", I.report_line(F.col("items"), F.col("freq")))
     out = run_dir(spark, "bonus_itemsets")
     sinks.write_table(result, f"{out}/itemsets", ["circle"])
