@@ -17,10 +17,8 @@ from functools import lru_cache
 import numpy as np
 
 END_ID = 2
-# A run of white space, or white space at an end, belongs together with its neighbours.
-_UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,6 +41,13 @@ class PieceEncoder:
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.dtype = np.dtype("<u2" if self.code == "H" else "<u4")
         self.cached = cached
+        # Vocabularies mark either the first token of a word or the last one.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.marks_last = any(t.endswith("</w>") for t in vocabulary)
+        self.mark = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.mark[[i for t, i in vocabulary.items()
+                   if (t.endswith("</w>") if self.marks_last else t.startswith("\u0120"))]] = True
+        self.stops = {c: self._ids(f"a{c}")[len(self._ids("a")):] for c in ".,"}
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -56,22 +61,48 @@ class PieceEncoder:
         if len(self.new) > self.cached:
             self.new, self.old = {}, self.new
         unseen = []
-        for p in set(pieces):
-            if p not in self.new:
-                known = self.old.get(p)
-                if known is None:
-                    unseen.append(p)
-                else:
-                    self.new[p] = known
+        for p in set(pieces) - self.new.keys():
+            known = self.old.get(p)
+            if known is None:
+                unseen.append(p)
+            else:
+                self.new[p] = known
+        # Letters with at most a full stop or comma behind them can share one call.
+        stems = [p[:-1] if p[-1:] in self.stops else p for p in unseen]
+        plain = sorted({s for s in stems if s.isalpha()})
+        words = self._encode_words(plain)
+        rest = []
+        for p, stem in zip(unseen, stems):
+            if stem in words:
+                self.new[p] = words[stem] + (self.stops[p[-1]] if p != stem else b"")
+            else:
+                rest.append(p)
         # A leading space is part of a piece's ids.
-        found = self.tokenizer.encode_batch_fast([" " + p for p in unseen], add_special_tokens=False)
-        self.new.update((p, self._pack(e.ids)) for p, e in zip(unseen, found))
+        found = self.tokenizer.encode_batch_fast([" " + p for p in rest], add_special_tokens=False)
+        self.new.update((p, self._pack(e.ids)) for p, e in zip(rest, found))
+
+    def _ids(self, text: str) -> bytes:
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters, each as if after a space; empty if they can't be told apart."""
+        if not words:
+            return {}
+        packed = self._ids(" " + " ".join(words))
+        marks = np.flatnonzero(self.mark[np.frombuffer(packed, self.dtype)]) * self.dtype.itemsize
+        if len(marks) != len(words):
+            return {}
+        edges = [0, *(marks + self.dtype.itemsize).tolist()] if self.marks_last else [*marks.tolist(), len(packed)]
+        return {w: packed[a:b] for w, a, b in zip(words, edges, edges[1:])}
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        pieces = text.split(" ") if not _UNEVEN.search(text) else _SINGLE_SPACE.split(text)
-        first = self._pack(self.tokenizer.encode(pieces[0], add_special_tokens=False).ids)
+        pieces = text.split(" ")
+        # With as many words as gaps plus one, no white space touches other white space or an end.
+        if len(text.split()) != len(pieces) + text.count("\n"):
+            pieces = _SINGLE_SPACE.split(text)
+        first = self._ids(pieces[0])
         rest = pieces[1:]
         try:
             return first + b"".join(map(self.new.__getitem__, rest))
