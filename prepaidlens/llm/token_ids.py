@@ -61,7 +61,7 @@ class PieceEncoder:
         if len(self.new) > self.cached:
             self.new, self.old = {}, self.new
         unseen = []
-        for p in set(pieces) - self.new.keys():
+        for p in set(pieces).difference(self.new):
             known = self.old.get(p)
             if known is None:
                 unseen.append(p)
