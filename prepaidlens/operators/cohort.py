@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepaidlens.config import MIN_AON
-from prepaidlens.functions.aggregates import broadcast_if_small
 from prepaidlens.functions.dates import in_month
 
 KEY = ["circle", "msisdn"]
@@ -36,10 +35,10 @@ def standard_lookup(standard_amounts: DataFrame, presets: dict) -> DataFrame:
 def classify_recharges(recharges: DataFrame, standard_amounts: DataFrame, presets: dict) -> DataFrame:
     """Adds ``is_bonus`` to typed recharges.
 
-    The standard list is a small lookup; it is broadcast after its row count
-    is checked, so the recharge side is never shuffled for this join.
+    The standard list is a small lookup, which Spark broadcasts by its size, so
+    the recharge side is not shuffled for this join.
     """
-    lookup = broadcast_if_small(standard_lookup(standard_amounts, presets))
+    lookup = standard_lookup(standard_amounts, presets)
     joined = recharges.join(lookup, (recharges["circle"] == lookup["circle"])
                             & (recharges["amount"] == lookup["std_amount"]), "left")
     return joined.select(recharges["*"], lookup["std_amount"].isNull().alias("is_bonus"))

@@ -22,5 +22,5 @@ def study(spark: SparkSession, tables_dir: str, presets: dict | None = None,
           month: int = STUDY_MONTH, year: int | None = None, min_aon: int = MIN_AON) -> Cohort:
     """The cohort and its intermediate tables for one month and preset choice."""
     f = feeds(spark, tables_dir)
-    return Cohort(ingest.typed_recharges(f.recharge_events), f.subscriber_master,
+    return Cohort(ingest.typed_recharges(f.recharge_events, month, year), f.subscriber_master,
                   f.standard_amounts, dict(presets or KPI_PRESETS), month, year, min_aon)

@@ -14,6 +14,7 @@ from prepaidlens.config import DATA_DATE_LAYOUT, DATA_DIVISOR, VOICE_MEASURES
 from prepaidlens.functions.amounts import truncated_amount
 from prepaidlens.functions.dates import (
     event_day_text,
+    in_month,
     parse_data_date,
     parse_iso_date,
     parse_mdy_date,
@@ -79,9 +80,14 @@ def first_delivery(parsed_valid: DataFrame) -> DataFrame:
     )
 
 
-def typed_recharges(raw: DataFrame) -> DataFrame:
-    """The typed recharge table: one row per txn_id with a valid delivery."""
-    return first_delivery(parse_recharges(raw).where(F.col("reason").isNull()))
+def typed_recharges(raw: DataFrame, month: int | None = None, year: int | None = None) -> DataFrame:
+    """The typed recharge table: one row per txn_id with a valid delivery.
+
+    A re-delivery repeats the recharge's date, so a wanted month is picked
+    before the de-duplication and only its rows are shuffled.
+    """
+    valid = parse_recharges(raw).where(F.col("reason").isNull())
+    return first_delivery(valid if month is None else valid.where(in_month("event_date", month, year)))
 
 
 def quarantine_recharges(raw: DataFrame) -> DataFrame:

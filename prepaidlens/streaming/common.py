@@ -6,15 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from prepaidlens.sources.tables import SCHEMAS
 
-# How long after its first delivery a recharge may be delivered again. The
-# de-duplication state for a txn_id is kept this long (event time of
-# arrival), which bounds the state store.
-REDELIVERY_HORIZON = "30 days"
-
-
 def landing_stream(spark: SparkSession, landing_dir: str, feed: str,
                    files_per_trigger: int = 1) -> DataFrame:
     """A feed's landing folder as a stream, oldest files first."""
@@ -31,9 +26,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+def read_optional(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The rows written so far, or None before the first write; no rows need no files."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(path)
     except AnalysisException:
         return None
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from prepaidlens.functions.dates import month_start
 from prepaidlens.operators.cohort import classify_recharges
 from prepaidlens.sources import ingest
 from prepaidlens.streaming.common import (
-    REDELIVERY_HORIZON,
     landing_stream,
     latest_rows,
     read_optional,
@@ -20,14 +21,17 @@ from prepaidlens.streaming.common import (
 
 
 def ingest_recharge_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                           files_per_trigger: int = 1) -> DataFrame:
+                           files_per_trigger: int = 1,
+                           on_new_rows: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Validates landed recharge files micro-batch by micro-batch and merges
     them into the typed recharge table by txn_id.
 
     Within a micro-batch each txn_id keeps its earliest valid delivery; a
     txn_id already in the table (from an earlier micro-batch) is left as it
     is, so re-deliveries landing days later never add a row. Invalid rows go
-    to the quarantine with their reason. Returns the typed table.
+    to the quarantine with their reason. ``on_new_rows`` is called with the
+    rows that each micro-batch added and its id; a replay calls it again with
+    the same rows. Returns the typed table.
     """
     table, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
 
@@ -39,13 +43,16 @@ def ingest_recharge_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                            F.col("amount_raw").alias("amount"), "channel", "received_at", "reason"))
             write_batch(bad, quarantine, batch_id)
             fresh = ingest.first_delivery(parsed.where(F.col("reason").isNull()))
-            existing = read_optional(spark, table)
+            existing = read_optional(spark, table, fresh.schema)
             if existing is not None:
                 # Rows of this batch id are excluded so that a replayed
                 # micro-batch rewrites its own rows instead of losing them.
                 seen = existing.where(F.col("batch_id") != batch_id).select("txn_id")
                 fresh = fresh.join(seen, "txn_id", "left_anti")
+            schema = fresh.schema
             write_batch(fresh, table, batch_id)
+            if on_new_rows:
+                on_new_rows(read_optional(spark, table, schema).where(F.col("batch_id") == batch_id), batch_id)
         finally:
             parsed.unpersist()
 
@@ -54,32 +61,32 @@ def ingest_recharge_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     return spark.read.parquet(table).select(*ingest.RECHARGE_COLUMNS)
 
 
-def _valid_unique(stream: DataFrame) -> DataFrame:
-    """Valid recharges, each txn_id once across micro-batches (state kept for
-    the re-delivery horizon of arrival time)."""
-    valid = ingest.parse_recharges(stream).where(F.col("reason").isNull())
-    return (valid.withWatermark("received_at", REDELIVERY_HORIZON)
-            .dropDuplicatesWithinWatermark(["txn_id"]))
-
-
 DAILY_TOTAL_COLUMNS = ["circle", "event_date", "recharge_class", "n_recharges", "amount"]
 
 
 def daily_recharge_totals_stream(spark: SparkSession, landing_dir: str, standard_amounts: DataFrame,
                                  out_dir: str, presets: dict | None = None,
                                  files_per_trigger: int = 1) -> DataFrame:
-    """Running recharge counts and amounts per (circle, event_date, class);
-    totals of earlier dates are updated when late rows arrive."""
-    stream = landing_stream(spark, landing_dir, "recharge_events", files_per_trigger)
-    classified = classify_recharges(_valid_unique(stream), standard_amounts, presets or KPI_PRESETS)
-    cls = F.when(F.col("is_bonus"), F.lit("bonus")).otherwise(F.lit("standard")).alias("recharge_class")
-    totals = (classified.groupBy("circle", "event_date", cls)
-              .agg(F.count(F.lit(1)).alias("n_recharges"), F.sum("amount").alias("amount")))
-    path = f"{out_dir}/updates"
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: write_batch(b, path, i))
-    run_until_caught_up(writer, f"{out_dir}/_checkpoint")
-    return latest_rows(spark, path, ["circle", "event_date", "recharge_class"], DAILY_TOTAL_COLUMNS)
+    """Running recharge counts and amounts per (circle, event_date, class).
+
+    Totals are taken from the rows that each micro-batch adds to the typed
+    table, and summed when read. A recharge therefore counts once however late
+    it is delivered again, and a late row adds to its own date.
+    """
+    path = f"{out_dir}/daily"
+    keys = ["circle", "event_date", "recharge_class"]
+
+    def add_totals(rows: DataFrame, batch_id: int) -> None:
+        classified = classify_recharges(rows, standard_amounts, presets or KPI_PRESETS)
+        cls = F.when(F.col("is_bonus"), F.lit("bonus")).otherwise(F.lit("standard")).alias("recharge_class")
+        write_batch(classified.groupBy("circle", "event_date", cls)
+                    .agg(F.count(F.lit(1)).alias("n_recharges"), F.sum("amount").alias("amount")), path, batch_id)
+
+    ingest_recharge_stream(spark, landing_dir, out_dir, files_per_trigger, add_totals)
+    schema = "circle string, event_date date, recharge_class string, n_recharges bigint, amount bigint"
+    return (spark.read.schema(schema).parquet(path).groupBy(*keys)
+            .agg(F.sum("n_recharges").alias("n_recharges"), F.sum("amount").alias("amount"))
+            .select(*DAILY_TOTAL_COLUMNS))
 
 
 BASKET_COLUMNS = ["circle", "month", "msisdn", "items"]

@@ -97,3 +97,18 @@ def test_incremental_load_resumes_and_matches_batch(spark, scratch):
     got = read_loaded_recharges(spark, target)
     want = ingest.typed_recharges(raw)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_daily_totals_outlast_late_redeliveries(spark, scratch):
+    """A re-delivery after 80 days counts once; a row landing long after newer ones still counts."""
+    std = spark.createDataFrame(STANDARD, SCHEMAS["standard_amounts"])
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    first = (1, "9000000001", "KL", "2014-11-02 09:00:00", "25", "APP", T)
+    waves = [[first], [(2, "9000000002", "KL", "2015-01-20", "25", "APP", T + dt.timedelta(days=79)),
+                       (*first[:6], T + dt.timedelta(days=80))],
+             [(3, "9000000003", "KL", "2014-11-02", "25", "APP", T + dt.timedelta(days=1))]]
+    for i, rows in enumerate(waves):
+        _land(spark, landing, i, rows)
+        got = SR.daily_recharge_totals_stream(spark, f"{landing}/*", std, out)
+    assert {(str(r["event_date"]), r["n_recharges"], r["amount"]) for r in got.collect()} == {
+        ("2014-11-02", 2, 50), ("2015-01-20", 1, 25)}
