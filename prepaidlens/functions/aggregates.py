@@ -1,25 +1,33 @@
 """Reusable distributed aggregates.
 
 ``exact_quantiles`` computes interpolated exact quantiles without gathering a
-group's values into one task: values are range-partitioned and sorted across
-the cluster, each row gets its rank inside its group from per-partition
-counts, and only the rows at the wanted ranks are kept. Work and memory per
-task stay bounded by the partition size however large a group is.
+group's values into one task. Equal values are counted first, so a value that
+fills most of a column is one row. The counts are then summed in buckets of
+nearby values, and only the buckets that hold a wanted rank are looked into.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A lookup side may be broadcast when it has at most this many rows.
-BROADCAST_ROW_LIMIT = 200_000
+# Buckets per doubling of a value, and more than all doublings of a double can fill.
+BUCKETS_PER_DOUBLING = 1024
+ALL_BUCKETS = 1 << 21
+
 
+def value_bucket(value: Column) -> Column:
+    """A whole number that never falls as ``value`` (a double) rises.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; larger sides are left to
-    the planner (shuffle join, or an adaptive broadcast at run time)."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    Values less than about 0.07 % apart can share a bucket. NaN, which sorts
+    last, has the highest one.
+    """
+    size = F.least(F.floor(F.log2(F.abs(value)) * BUCKETS_PER_DOUBLING), F.lit(ALL_BUCKETS)) + ALL_BUCKETS
+    return (F.when(F.isnan(value), F.lit(3 * ALL_BUCKETS)).when(value == 0, F.lit(0))
+            .when(value > 0, size).otherwise(-size).cast("long"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
@@ -33,55 +41,34 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     columns and one double column per entry of ``probs``.
     """
     g = list(group_cols)
-    vals = (df.where(F.col(value_col).isNotNull())
-              .select(*g, F.col(value_col).cast("double").alias("_v")))
-
-    # Global order by (group, value); partitions hold contiguous ranges.
-    ordered = (vals.repartitionByRange(*g, "_v")
-                   .sortWithinPartitions(*g, "_v")
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_mid", F.monotonically_increasing_id()))
-
-    # Per partition and group: how many rows, and the id of the first one.
-    blocks = (ordered.groupBy("_pid", *g)
-                     .agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")))
-    earlier = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (blocks.withColumn("_before", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
-                    .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*g))))
-
-    ranked = (ordered.join(blocks, ["_pid", *g])
-                     .select(*g, "_v", "_n",
-                             (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("_rank")))
-
-    # Ranks each quantile needs: floor(h) + 1 and the next one.
-    sizes = blocks.select(*g, "_n").distinct()
-    wanted = []
-    for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(float(p))
-        lo = F.floor(h) + 1
-        wanted.append(sizes.select(*g, F.lit(name).alias("_q"),
-                                   (h - F.floor(h)).alias("_frac"),
-                                   lo.alias("_lo"),
-                                   F.least(lo + 1, F.col("_n")).alias("_hi")))
-    targets = wanted[0]
-    for t in wanted[1:]:
-        targets = targets.unionByName(t)
-
-    picks = (targets.select(*g, "_q", "_frac", F.col("_lo").alias("_rank"), F.lit("lo").alias("_side"))
-             .unionByName(targets.select(*g, "_q", "_frac", F.col("_hi").alias("_rank"),
-                                         F.lit("hi").alias("_side"))))
-    hits = ranked.join(picks, [*g, "_rank"])
-    per_q = (hits.groupBy(*g, "_q")
-                 .agg(F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_xlo"),
-                      F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_xhi"),
-                      F.max("_frac").alias("_frac"))
-                 .select(*g, "_q",
-                         (F.col("_xlo") + F.col("_frac") * (F.col("_xhi") - F.col("_xlo"))).alias("_x")))
-    return (per_q.groupBy(*g).pivot("_q", list(probs)).agg(F.first("_x")))
-
-
-def unpivot_columns(df: DataFrame, id_cols: list[str], value_cols: list[str],
-                    name_col: str = "kpi", value_name: str = "value") -> DataFrame:
-    """Long form of ``value_cols`` as (name, double value) rows."""
-    return df.unpivot(id_cols, [F.col(c).cast("double").alias(c) for c in value_cols],
-                      name_col, value_name)
+    counts = (df.where(F.col(value_col).isNotNull())
+              .groupBy(*g, F.col(value_col).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_count"))
+              .withColumn("_bucket", value_bucket(F.col("_v"))))
+
+    def before(window, order: str) -> Column:
+        earlier = window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_count").over(earlier), F.lit(0))
+
+    group = Window.partitionBy(*g)
+    buckets = (counts.groupBy(*g, "_bucket").agg(F.sum("_count").alias("_count"))
+               .withColumn("_n", F.sum("_count").over(group))
+               .withColumn("_before", before(group, "_bucket")))
+
+    place = {name: (F.col("_n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    low = {name: F.floor(h) + 1 for name, h in place.items()}
+    high = {name: F.least(rank + 1, F.col("_n")) for name, rank in low.items()}
+
+    def holds(rank: Column) -> Column:
+        return (rank > F.col("_before")) & (rank <= F.col("_before") + F.col("_count"))
+
+    wanted = buckets.where(reduce(or_, map(holds, [*low.values(), *high.values()])))
+    ranked = (counts.join(wanted.drop("_count"), [*g, "_bucket"])
+              .withColumn("_before", F.col("_before") + before(Window.partitionBy(*g, "_bucket"), "_v")))
+
+    ends = [F.max(F.when(holds(rank), F.col("_v"))).alias(f"_{side}_{name}")
+            for side, ranks in (("low", low), ("high", high)) for name, rank in ranks.items()]
+    found = ranked.groupBy(*g, "_n").agg(*ends)
+    return found.select(*g, *[
+        (F.col(f"_low_{name}") + (h - F.floor(h)) * (F.col(f"_high_{name}") - F.col(f"_low_{name}"))).alias(name)
+        for name, h in place.items()])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepaidlens.config import DATA_DIVISOR, TOP_COMBOS, VOICE_MEASURES
-from prepaidlens.functions.aggregates import broadcast_if_small
 
 COMBO = ["circle", "rchg_p"]
 
@@ -39,9 +38,9 @@ def keep_top_combos(kpis: DataFrame, top: DataFrame) -> DataFrame:
     """KPI rows whose (circle, rchg_p) is among the top combinations.
 
     The top list holds at most n rows per circle, so its broadcast is bounded
-    by the parameter, not by the data; the count check guards it anyway.
+    by the parameter, not by the data.
     """
-    return (kpis.join(broadcast_if_small(top.select(*COMBO)), COMBO, "left_semi")
+    return (kpis.join(F.broadcast(top.select(*COMBO)), COMBO, "left_semi")
             .select(*kpis.columns))
 
 

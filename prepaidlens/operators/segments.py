@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepaidlens.config import KPI_NUMERIC, USAGE_FEATURES
-from prepaidlens.functions.aggregates import broadcast_if_small, exact_quantiles
+from prepaidlens.functions.aggregates import exact_quantiles
 from prepaidlens.operators.scaling import long_values
 
 SEED = 20141101
@@ -157,7 +157,7 @@ def segment_categories(labelled: DataFrame, col: str = "rchg_p", max_levels: int
                                           F.sum("n").alias("_rows"))
     w = Window.partitionBy("segment").orderBy(F.desc("n"), F.asc("level"))
     top = counts.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_levels)
-    top = top.join(broadcast_if_small(stats), "segment")
+    top = top.join(stats, "segment")
     kept = top.where((F.col("_levels") <= max_levels) | (F.col("_rank") < max_levels))
     other = (kept.where(F.col("_levels") > max_levels)
              .groupBy("segment").agg(F.lit("(Other)").alias("level"),

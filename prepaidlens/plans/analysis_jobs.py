@@ -184,13 +184,26 @@ def kmeans_elbow_curve(spark: SparkSession, tables_dir: str, circle: str = "MP",
     return G.kmeans_elbow(points, USAGE_FEATURES, ks)
 
 
+def save_segmentation(spark: SparkSession, folder: str, model: G.SegmentModel, bounds: S.ScalingBounds) -> None:
+    """Writes what labelling later rows needs: the centres and the scaling bounds."""
+    model.to_frame(spark).write.parquet(f"{folder}/centres")
+    bounds.to_frame(spark).write.parquet(f"{folder}/bounds")
+
+
+def load_segmentation(spark: SparkSession, folder: str) -> tuple[G.SegmentModel, S.ScalingBounds]:
+    """The centres and scaling bounds that a segmentation job wrote to ``folder``."""
+    return (G.SegmentModel.from_frame(spark.read.parquet(f"{folder}/centres"), USAGE_FEATURES),
+            S.ScalingBounds.from_table(spark.read.parquet(f"{folder}/bounds")))
+
+
 def usage_segmentation(spark: SparkSession, tables_dir: str, circle: str = "MP",
-                       k: int = 8) -> DataFrame:
+                       k: int = 8, target: str | None = None) -> DataFrame:
     """Segments a circle's subscribers into ``k`` usage clusters fitted on the
     scaled features and labels their unscaled KPI rows.
 
     Writes the fitted centres, the scaling bounds, the labelled rows and one
-    summary per segment (six-number summaries and category counts).
+    summary per segment (six-number summaries and category counts) to the new
+    folder ``target``, by default one under the shared job folder.
     """
     scaled, bounds, raw = normalized(spark, tables_dir)
     points = G.usage_features(scaled, circle)
@@ -202,11 +215,10 @@ def usage_segmentation(spark: SparkSession, tables_dir: str, circle: str = "MP",
     feature_cols = [f"_f_{c}" for c in USAGE_FEATURES]
     labelled = G.label_with_model(with_features, model, mllib_model, feature_cols).drop(*feature_cols)
 
-    out = run_dir(spark, "usage_segments")
-    model.to_frame(spark).write.mode("overwrite").parquet(f"{out}/centres")
-    bounds.to_frame(spark).write.mode("overwrite").parquet(f"{out}/bounds")
+    out = target or run_dir(spark, "usage_segments")
+    save_segmentation(spark, out, model, bounds)
     sinks.write_table(labelled, f"{out}/labelled")
-    written = spark.read.parquet(f"{out}/labelled")
+    written = sinks.read_table(f"{out}/labelled", labelled)
     sinks.write_by_group(G.segment_summary(written), f"{out}/summary", "segment")
     sinks.write_by_group(G.segment_categories(written), f"{out}/categories", "segment")
     return written.select("msisdn", "rchg_p", "segment")
@@ -252,14 +264,20 @@ SELECT segment, '(Other)', sum(n) FROM ranked WHERE levels > 7 AND r > 6 GROUP B
 
 
 def segment_assignment_next_month(spark: SparkSession, tables_dir: str, circle: str = "MP",
-                                  k: int = 8, next_month: int = 12) -> DataFrame:
+                                  k: int = 8, next_month: int = 12, fitted: str | None = None) -> DataFrame:
     """Assigns the next month's subscribers of a circle to the segments fitted
     on the study month, reusing that month's scaling bounds and centres.
 
-    Returns msisdn, rchg_p, segment and the squared distance to the centre.
+    ``fitted`` is the folder that ``usage_segmentation`` wrote them to. Without
+    one, the study month is fitted and saved first. Returns msisdn, rchg_p,
+    segment and the squared distance to the centre.
     """
-    scaled, bounds, _ = normalized(spark, tables_dir)
-    model, _ = G.fit_segments(G.usage_features(scaled, circle), USAGE_FEATURES, k)
+    if fitted is None:
+        scaled, study_bounds, _ = normalized(spark, tables_dir)
+        study_model, _ = G.fit_segments(G.usage_features(scaled, circle), USAGE_FEATURES, k)
+        fitted = run_dir(spark, "usage_segments")
+        save_segmentation(spark, fitted, study_model, study_bounds)
+    model, bounds = load_segmentation(spark, fitted)
     later = S.pooled_kpis(kpi_table(spark, tables_dir, month=next_month))
     later = later.where(F.col("circle") == circle)
     features = later.select("msisdn", "rchg_p",

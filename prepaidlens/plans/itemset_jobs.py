@@ -52,7 +52,7 @@ def bonus_itemset_mining(spark: SparkSession, tables_dir: str, min_support: floa
     result = found.withColumn("report_line", I.report_line(F.col("items"), F.col("freq")))
     out = run_dir(spark, "bonus_itemsets")
     sinks.write_table(result, f"{out}/itemsets", ["circle"])
-    written = spark.read.parquet(f"{out}/itemsets")
+    written = sinks.read_table(f"{out}/itemsets", result)
     sinks.write_lines(written, f"{out}/report", "report_line", ["circle"])
     return written.select("circle", "items", "freq", "report_line")
 

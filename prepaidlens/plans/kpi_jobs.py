@@ -104,7 +104,7 @@ def _publish_kpis(spark: SparkSession, kpis: DataFrame, job: str, month: int) ->
     out = run_dir(spark, job)
     labelled = kpis.withColumn("month", F.lit(month))
     sinks.write_table(labelled, f"{out}/table", ["circle", "month"])
-    written = spark.read.parquet(f"{out}/table")
+    written = sinks.read_table(f"{out}/table", labelled)
     sinks.write_delimited(written, f"{out}/csv", [c for c in kpis.columns if c != "circle"],
                           ["circle", "month"])
     return written.select(*kpis.columns)
@@ -138,7 +138,7 @@ def subscriber_kpi_decrement_build(spark: SparkSession, tables_dir: str,
     table = K.build_decrement_kpis(k.combos, k.voice, k.data, k.decrements())
     out = run_dir(spark, "decrement_kpis")
     sinks.write_table(table.withColumn("month", F.lit(month)), f"{out}/table", ["circle", "month"])
-    return spark.read.parquet(f"{out}/table").select(*table.columns)
+    return sinks.read_table(f"{out}/table", table)
 
 
 SUBSCRIBER_KPI_DECREMENT_BUILD_SQL = f"""WITH {Q.cohort(KPI_PRESETS)}, {Q.kpi_parts()}, {Q.DECREMENTS},
@@ -172,7 +172,7 @@ def subscriber_kpi_arpu_feed(spark: SparkSession, tables_dir: str, circle: str =
         "gross_arpu", "net_arpu", "aon")
     out = run_dir(spark, "arpu_feed_kpis")
     sinks.write_table(table, f"{out}/table")
-    return spark.read.parquet(f"{out}/table")
+    return sinks.read_table(f"{out}/table", table)
 
 
 SUBSCRIBER_KPI_ARPU_FEED_SQL = f"""WITH {Q.cohort(KPI_PRESETS)}, {Q.kpi_parts()},

@@ -149,7 +149,7 @@ def cohort_profile_snapshots(spark: SparkSession, tables_dir: str, circle: str =
     rows = _cohort_snapshot_rows(spark, tables_dir, circle)
     out = run_dir(spark, "cohort_profiles")
     sinks.write_table(rows, f"{out}/snapshots", ["snapshot"])
-    return spark.read.parquet(f"{out}/snapshots").select(*rows.columns)
+    return sinks.read_table(f"{out}/snapshots", rows)
 
 
 _SNAP = f"""{Q.cohort(KPI_PRESETS)},
@@ -246,7 +246,7 @@ def weekly_kpi_series_build(spark: SparkSession, tables_dir: str,
     series = restrict_to_cohort(series, members).select(*keys, *W.slot_names())
     out = run_dir(spark, "weekly_series")
     sinks.write_table(series, f"{out}/series", ["kpi"])
-    return spark.read.parquet(f"{out}/series").select(*series.columns)
+    return sinks.read_table(f"{out}/series", series)
 
 
 WEEKLY_KPI_SERIES_BUILD_SQL = f"""WITH {Q.cohort(KPI_PRESETS)}, {Q.VOICE}, {Q.DATA}, {Q.DECREMENTS}

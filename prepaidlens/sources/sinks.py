@@ -19,6 +19,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
+def read_table(path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path`` with the columns of ``like``; no rows need no files."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None,
                     partition_by: list[str] | None = None, sep: str = ",") -> str:
     """Headerless delimited part files with the columns in the given order."""

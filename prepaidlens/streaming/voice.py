@@ -37,6 +37,7 @@ def monthly_voice_totals_stream(spark: SparkSession, landing_dir: str, out_dir:
 
 
 QUARANTINE_COLUMNS = ["msisdn", "circle", "call_date", "received_at", "reason"]
+QUARANTINE_SCHEMA = "msisdn string, circle string, call_date string, received_at timestamp, reason string"
 
 
 def late_row_split_stream(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -63,4 +64,4 @@ def late_row_split_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
     stream = landing_stream(spark, landing_dir, "voice_usage", files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(split), f"{out_dir}/_checkpoint")
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select(*QUARANTINE_COLUMNS)

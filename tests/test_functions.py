@@ -1,11 +1,12 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from prepaidlens.functions.aggregates import exact_quantiles
+from prepaidlens.functions.aggregates import exact_quantiles, value_bucket
 from prepaidlens.functions.amounts import truncated_amount
 from prepaidlens.functions.dates import (
     event_day_text,
@@ -95,12 +96,26 @@ def test_exact_quantiles_interpolate(spark, partitions):
 @given(st.lists(st.floats(-1e6, 1e6, allow_nan=False), min_size=1, max_size=60),
        st.sampled_from([0.01, 0.25, 0.5, 0.99]))
 def test_exact_quantiles_match_numpy(spark, values, p):
-    import numpy as np
     df = spark.createDataFrame([(1, v) for v in values], "g int, v double").repartition(4)
     got = exact_quantiles(df, ["g"], "v", {"q": p}).first()["q"]
     assert got == pytest.approx(float(np.quantile(values, p)), rel=1e-9, abs=1e-6)
 
 
+def test_exact_quantiles_with_mostly_equal_values(spark):
+    values = [0.0] * 900 + [float(v) ** 3 / 7 for v in range(-50, 50)]
+    df = spark.createDataFrame([("a", v) for v in values], "g string, v double").repartition(5)
+    probs = {f"p{i}": i / 100 for i in (0, 1, 3, 50, 96, 99, 100)}
+    got = exact_quantiles(df, ["g"], "v", probs).first()
+    assert [got[name] for name in probs] == pytest.approx(list(np.quantile(values, list(probs.values()))))
+
+
+def test_value_buckets_never_fall(spark):
+    values = [float("-inf"), -1e300, -2.0, -1.0, -1e-300, 0.0, 5e-324, 1.0, 1.5, 1e300, float("inf"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double").select(value_bucket(F.col("v")))
+    buckets = [r[0] for r in df.collect()]
+    assert buckets == sorted(buckets) and len(set(buckets)) == len(buckets)
+
+
 def test_no_python_evaluation_in_parsers(spark):
     df = spark.createDataFrame([("2014-11-02", "25.0", "919000000001")], "d string, a string, k string")
     plan = df.select(parse_iso_date("d"), truncated_amount("a"), normalize_key("k"),

@@ -4,8 +4,11 @@ between waves. All rows are made up for the test."""
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from prepaidlens.sources import ingest
-from prepaidlens.sources.incremental import load_recharges, read_loaded_recharges
+from prepaidlens.sources.incremental import MonthlyHistory, load_recharges, read_loaded_recharges
 from prepaidlens.sources.tables import SCHEMAS
 from prepaidlens.streaming import recharges as SR
 from prepaidlens.streaming import voice as SV
@@ -112,3 +115,32 @@ def test_daily_totals_outlast_late_redeliveries(spark, scratch):
         got = SR.daily_recharge_totals_stream(spark, f"{landing}/*", std, out)
     assert {(str(r["event_date"]), r["n_recharges"], r["amount"]) for r in got.collect()} == {
         ("2014-11-02", 2, 50), ("2015-01-20", 1, 25)}
+
+
+def test_incremental_load_reads_a_shared_arrival_time_again(spark, scratch):
+    """Rows that land after a load, with its last arrival time, are added once."""
+    target = os.path.join(scratch, "loads")
+    rows = [(1, "9000000001", "KL", "2014-11-02", "25", "APP", T), (2, "9000000002", "KL", "bad", "25", "APP", T)]
+    later = [(3, "9000000003", "KL", "2014-11-02", "49", "APP", T), (4, "9000000004", "KL", "bad", "25", "APP", T)]
+    frame = lambda r: spark.createDataFrame(r, SCHEMAS["recharge_events"])
+    assert load_recharges(spark, frame(rows), target) == 1
+    assert load_recharges(spark, frame(rows + later), target) == 1
+    assert load_recharges(spark, frame(rows + later), target) == 0
+    assert sorted(r["txn_id"] for r in read_loaded_recharges(spark, target).collect()) == [1, 3]
+    assert sorted(r["txn_id"] for r in spark.read.parquet(f"{target}/quarantine").collect()) == [2, 4]
+
+
+def test_history_replaces_months_and_names_unfinished_ones(spark, scratch):
+    november, december = dt.date(2014, 11, 1), dt.date(2014, 12, 1)
+    history = MonthlyHistory(spark, os.path.join(scratch, "history"))
+    frame = lambda *rows: spark.createDataFrame(rows, "month date, msisdn string")
+    history.replace(november, frame((november, "a"), (november, "b")))
+    history.replace(december, frame((december, "a")))
+    broken = frame((november, "x")).select("month", F.raise_error(F.lit("stopped")).cast("string").alias("msisdn"))
+    with pytest.raises(Exception, match="stopped"):
+        history.replace(november, broken)
+    assert history.unfinished() == [november]
+    assert sorted(r["msisdn"] for r in history.read().collect()) == ["a", "a", "b"]
+    history.replace(november, frame((november, "x")).limit(0))
+    assert history.unfinished() == []
+    assert [tuple(r) for r in history.read().collect()] == [(december, "a")]
