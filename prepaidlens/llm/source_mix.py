@@ -21,7 +21,7 @@ from prepaidlens.llm.corpus import count_words, read_documents
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_REPEATS = 3
 SLOTS = 4096
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 2_000
 
 
 def source_targets(sizes: DataFrame, weight_cycle: tuple[int, ...] = WEIGHT_CYCLE,
@@ -134,14 +134,14 @@ def mix(docs: DataFrame, weight_cycle: tuple[int, ...] = WEIGHT_CYCLE,
     per_bucket = keyed.groupBy("source", "_bucket").agg(F.sum("_size").alias("_s"))
     earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (per_bucket.withColumn("_offset", F.coalesce(F.sum("_s").over(earlier), F.lit(0)))
-               .select(F.col("source").alias("_source"), F.col("_bucket").alias("_b"), "_offset"))
-    plan = plan.join(offsets.withColumnRenamed("_source", "_src"),
-                     F.col("_source").eqNullSafe(F.col("_src")), "inner").drop("_src")
+               .select(F.col("source").alias("_src"), F.col("_bucket").alias("_b"), "_offset"))
 
     inside = (Window.partitionBy("source", "_bucket").orderBy("_h", "doc_id")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # The plan has one row per source: joined by itself, it isn't repeated for every bucket.
     placed = (keyed.withColumn("_end", F.sum("_size").over(inside))
-              .join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_b"))))
+              .join(offsets, F.col("source").eqNullSafe(F.col("_src")) & (F.col("_bucket") == F.col("_b")))
+              .join(plan, F.col("source").eqNullSafe(F.col("_source"))))
 
     def played_before(x: Column) -> Column:
         """Words the mix plays from the first ``x`` words of the source."""
