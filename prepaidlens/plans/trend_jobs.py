@@ -84,6 +84,40 @@ per_key AS (
 SELECT circle, f AS from_combo, t AS to_combo, count(*) AS n_subscribers FROM per_key GROUP BY ALL"""
 
 
+def churn_after_bonus(spark: SparkSession, tables_dir: str, month: int = 11, next_month: int = 12,
+                      year: int = 2014) -> DataFrame:
+    """Which bonus combinations keep their buyers: the share of each one's
+    buyers who make no recharge of any kind in the next month."""
+    buyers = B.combos(study(spark, tables_dir, month=month, year=year).member_counts)
+    later = ingest.typed_recharges(feeds(spark, tables_dir).recharge_events, next_month, year)
+    return T.churn_by_combo(buyers, later.select("circle", "msisdn").distinct())
+
+
+CHURN_AFTER_BONUS_SQL = f"""WITH {Q.cohort(KPI_PRESETS, "month(event_date) = 11 AND year(event_date) = 2014")},
+active AS (SELECT DISTINCT circle, msisdn FROM valid_recharges
+           WHERE event_date >= DATE '2014-12-01' AND event_date < DATE '2015-01-01'),
+flagged AS (SELECT c.*, (circle, msisdn) NOT IN (SELECT (circle, msisdn) FROM active) AS churned FROM combos c)
+SELECT circle, rchg_p, count(*) AS n_buyers, count(*) FILTER (WHERE churned) AS n_churned,
+  count(*) FILTER (WHERE churned) / count(*) AS churn_share
+FROM flagged GROUP BY circle, rchg_p"""
+
+
+def combo_channel_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through which channels the buyers of each combination recharge.
+
+    Channels compare exactly as received; a missing one is a group of its own.
+    """
+    c = study(spark, tables_dir)
+    return T.combo_channel_mix(B.combos(c.member_counts), c.month_recharges.where("is_bonus"))
+
+
+COMBO_CHANNEL_MIX_SQL = f"""WITH {Q.cohort(KPI_PRESETS)}
+SELECT c.circle, c.rchg_p, r.channel, count(*) AS n_recharges,
+  count(*) / sum(count(*)) OVER (PARTITION BY c.circle, c.rchg_p) AS share
+FROM month_recharges r JOIN combos c ON r.circle = c.circle AND r.msisdn = c.msisdn
+WHERE r.is_bonus GROUP BY c.circle, c.rchg_p, r.channel"""
+
+
 def combo_arpu_trend(spark: SparkSession, tables_dir: str, circle: str = "KL") -> DataFrame:
     """Monthly ARPU of each study-month combination's buyers, from the ARPU feed."""
     c = study(spark, tables_dir)
