@@ -5,7 +5,8 @@ feature has a learned vector; a document is the average over its words, and a
 softmax layer turns that into the probability of good quality. Vectors and
 layer are trained together by stochastic gradient descent in numpy.
 
-The training sample is bounded (``sample`` documents), so one task holds it.
+The training sample is bounded (``sample`` documents). Its features are computed
+where the texts are read; one task holds them and runs the descent.
 Because the average and the layer are linear, a trained model reduces to one
 number per feature, small enough to send to every task, and a word's number
 is computed once and cached.
@@ -77,28 +78,43 @@ def shape(words: list[str]) -> int:
 def features(word: str, buckets: int = BUCKETS) -> list[int]:
     """Hash buckets of a word and of its character n-grams with end marks."""
     marked = f"<{word}>"
-    grams = {marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)}
-    return [zlib.crc32(g.encode("utf-8", "surrogatepass")) % buckets for g in sorted(grams | {marked})]
+    whole = marked.encode("utf-8", "surrogatepass")
+    if len(whole) == len(marked):
+        grams = [whole[i:i + n] for n in NGRAMS for i in range(len(whole) - n + 1)]
+    else:
+        grams = [marked[i:i + n].encode("utf-8", "surrogatepass") for n in NGRAMS for i in range(len(marked) - n + 1)]
+    return [zlib.crc32(g) % buckets for g in dict.fromkeys([*grams, whole])]
 
 
-def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int = 7) -> SubwordModel:
-    """Fit the embeddings on whole texts. Texts without words teach nothing."""
-    rng = np.random.default_rng(seed)
-    vocabulary: dict[str, np.ndarray] = {}
-    docs = []
-    for text, label in zip(texts, labels):
+class Featurizer:
+    """Turns whole texts into their features' shares of the average."""
+
+    def __init__(self) -> None:
+        self.vocabulary: dict[str, np.ndarray] = {}
+
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray, int] | None:
+        """(feature ids, shares, shape); None for a text without words."""
         words = _WORDS.findall(text)
+        if not words:
+            return None
         counts = Counter(words)
-        if counts:
-            for w in counts:
-                if w not in vocabulary:
-                    vocabulary[w] = np.array(features(w))
-            parts = [vocabulary[w] for w in counts]
-            n = len(words)
-            share = np.repeat([c / n / len(p) for c, p in zip(counts.values(), parts)], [len(p) for p in parts])
-            # One entry per feature of the document: its share of the average.
-            ids, place = np.unique(np.concatenate(parts), return_inverse=True)
-            docs.append((ids.astype(np.int32), np.bincount(place, share).astype(np.float32), shape(words), int(label)))
+        if len(self.vocabulary) > CACHED_WORDS:
+            self.vocabulary.clear()
+        for w in counts:
+            if w not in self.vocabulary:
+                self.vocabulary[w] = np.array(features(w), np.int64)
+        parts = [self.vocabulary[w] for w in counts]
+        sizes = np.array([len(p) for p in parts])
+        share = np.repeat(np.array(list(counts.values())) / len(words) / sizes, sizes)
+        # One entry per feature of the document.
+        total = np.bincount(np.concatenate(parts), share, BUCKETS)
+        ids = np.flatnonzero(total)
+        return ids.astype(np.int32), total[ids].astype(np.float32), shape(words)
+
+
+def train(docs: list[tuple[np.ndarray, np.ndarray, int, int]], epochs: int = EPOCHS, seed: int = 7) -> SubwordModel:
+    """Fit the embeddings on documents given as (feature ids, shares, shape, label)."""
+    rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
     steps = epochs * len(docs)
@@ -116,7 +132,7 @@ def train(texts: list[str], labels: list[int], epochs: int = EPOCHS, seed: int =
         output -= rate * np.outer(hidden, error)
         bias -= rate * error
         # Shares are small; features learn at a rate in proportion to the largest one.
-        vectors[ids] -= (rate / share.max()) * 0.1 * share[:, None] * back
+        vectors[ids] -= np.outer((rate / share.max()) * 0.1 * share, back)
         vectors[form] -= rate * 0.1 * back
     return SubwordModel((vectors @ (output[:, 1] - output[:, 0])).astype(np.float64), float(bias[1] - bias[0]))
 
@@ -132,16 +148,30 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SubwordMode
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        featurize = Featurizer()
+        for b in batches:
+            for k in range(b.num_rows):
+                found = featurize(b.column(1)[k].as_py())
+                if found:
+                    ids, shares, form = found
+                    yield pa.RecordBatch.from_arrays(
+                        [b.column(0)[k:k + 1], b.column(2)[k:k + 1], pa.array([form], pa.int32()),
+                         pa.array([ids.tobytes()]), pa.array([shares.tobytes()])],
+                        ["doc_id", "label", "form", "ids", "shares"])
+
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, tuple[str, int]] = {}
+        seen: dict[int, tuple] = {}
         for b in batches:
-            seen.update((i, (t, y)) for i, t, y in zip(*(b.column(k).to_pylist() for k in range(3))))
-        ordered = [seen[i] for i in sorted(seen)]
-        if ordered:
-            m = train([t for t, _ in ordered], [y for _, y in ordered])
+            for doc_id, *rest in zip(*(c.to_pylist() for c in b.columns)):
+                seen[doc_id] = max(seen.get(doc_id, ()), tuple(rest))
+        if seen:
+            m = train([(np.frombuffer(ids, np.int32), np.frombuffer(shares, np.float32), form, label)
+                       for label, form, ids, shares in (seen[i] for i in sorted(seen))])
             yield pa.RecordBatch.from_arrays([pa.array([m.evidence.tobytes()]), pa.array([m.bias])], ["e", "b"])
 
-    found = (rows.select("doc_id", "text", F.col("label").cast("int")).repartition(1)
+    found = (rows.select("doc_id", "text", F.col("label").cast("int"))
+             .mapInArrow(prepare, "doc_id bigint, label int, form int, ids binary, shares binary").repartition(1)
              .mapInArrow(fit_one, "e binary, b double").first())
     if found is None:
         return SubwordModel(np.zeros(BUCKETS), 0.0)
