@@ -1,7 +1,7 @@
 """Token ids of whole texts from a tokenizer file, with a cache of pieces.
 
-Cutting a text at single spaces never changes its ids: the vocabularies used
-here never join characters across the gap between two words. Most pieces recur
+Cutting a text at single spaces or line breaks never changes its ids: the
+vocabularies used here never join characters across the gap between two words. Most pieces recur
 often, so each worker encodes a piece once and then looks it up.
 """
 
@@ -18,6 +18,8 @@ import numpy as np
 
 END_ID = 2
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Letters, then ASCII punctuation but for the apostrophe, which can bind letters to it.
+_WORD_AND_SIGNS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 CACHED_PIECES = 600_000
 
 
@@ -47,7 +49,7 @@ class PieceEncoder:
         self.mark = np.zeros(max(vocabulary.values()) + 1, bool)
         self.mark[[i for t, i in vocabulary.items()
                    if (t.endswith("</w>") if self.marks_last else t.startswith("\u0120"))]] = True
-        self.stops = {c: self._ids(f"a{c}")[len(self._ids("a")):] for c in ".,"}
+        self.signs: dict[str, bytes] = {}
         self.new: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -60,29 +62,38 @@ class PieceEncoder:
     def _learn(self, pieces: list[str]) -> None:
         if len(self.new) > self.cached:
             self.new, self.old = {}, self.new
-        unseen = []
-        for p in set(pieces).difference(self.new):
-            known = self.old.get(p)
-            if known is None:
-                unseen.append(p)
-            else:
-                self.new[p] = known
-        # Letters with at most a full stop or comma behind them can share one call.
-        stems = [p[:-1] if p[-1:] in self.stops else p for p in unseen]
-        plain = sorted({s for s in stems if s.isalpha()})
-        words = self._encode_words(plain)
-        rest = []
-        for p, stem in zip(unseen, stems):
-            if stem in words:
-                self.new[p] = words[stem] + (self.stops[p[-1]] if p != stem else b"")
+        new, recall = self.new, self.old.get
+        words, tailed, rest = set(), [], []
+        for p in set(pieces).difference(new):
+            known = recall(p)
+            if known is not None:
+                new[p] = known
+            elif p.isalpha():
+                words.add(p)
+            elif found := _WORD_AND_SIGNS.fullmatch(p):
+                tailed.append((p, *found.groups()))
             else:
                 rest.append(p)
-        # A leading space is part of a piece's ids.
-        found = self.tokenizer.encode_batch_fast([" " + p for p in rest], add_special_tokens=False)
-        self.new.update((p, self._pack(e.ids)) for p, e in zip(rest, found))
+        words.update(word for _, word, _ in tailed if word not in new)
+        # Words of letters can share one call; signs behind a word are encoded apart from it.
+        new.update(self._encode_words(sorted(words)))
+        rest += words.difference(new)
+        # A leading space is part of a piece's ids; a line break stands in its place.
+        found = self.tokenizer.encode_batch_fast([p if p[:1] == "\n" else " " + p for p in rest], add_special_tokens=False)
+        new.update((p, self._pack(e.ids)) for p, e in zip(rest, found))
+        new.update((p, new[word] + self._signs(signs)) for p, word, signs in tailed)
+
+    def _signs(self, signs: str) -> bytes:
+        """Ids of punctuation right behind a word."""
+        known = self.signs.get(signs)
+        if known is None:
+            if len(self.signs) > self.cached:
+                self.signs.clear()
+            known = self.signs[signs] = self._ids("a" + signs)[len(self._ids("a")):]
+        return known
 
     def _ids(self, text: str) -> bytes:
-        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words of letters, each as if after a space; empty if they can't be told apart."""
@@ -98,9 +109,9 @@ class PieceEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        pieces = text.split(" ")
-        # With as many words as gaps plus one, no white space touches other white space or an end.
-        if len(text.split()) != len(pieces) + text.count("\n"):
+        pieces = text.replace("\n", " \n").split(" ")
+        # With as many words as pieces, no white space touches other white space or an end.
+        if len(text.split()) != len(pieces):
             pieces = _SINGLE_SPACE.split(text)
         first = self._ids(pieces[0])
         rest = pieces[1:]
