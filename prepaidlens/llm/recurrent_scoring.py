@@ -7,19 +7,22 @@ proper probability. The output softmax is factored: first the class of the next
 output, then the output within its class.
 
 Corpus counts cover every training token. Those of a bounded number of frequent
-words go to every task; those of all other words are joined on the cluster. The network is trained in rounds. In each, every partition runs
-truncated backpropagation over windows of its own documents, starting from the
-shared weights, and the results are averaged. Every training document gives
-windows from a place set by its hash, so training grows with the corpus. When
-scoring, the state is carried from window to window to the end of the text.
+words go to every task; those of all other words are joined on the cluster.
+
+The network is trained on every token too, in rounds that share out the
+documents. In each round, every partition runs truncated backpropagation over
+its own documents, starting from the shared weights, and the results are
+averaged. In training as in scoring, the state is carried from window to window
+to the end of the text.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,6 @@ from prepaidlens.session import shared_dir
 CLASSES, CLASS_WORDS = 32, 32
 HIDDEN = 16
 WINDOW = 32
-TRAINED_WINDOWS = 2
 ROUNDS = 3
 LEARNING_RATE = 0.02
 SMOOTHING = 0.1
@@ -178,19 +180,25 @@ def gradients(w: dict, ids: np.ndarray, real: np.ndarray, state: np.ndarray) ->
         error *= weight[at, None]
         g["to_word"][c], g["word_bias"][c] = hidden[at].T @ error, error.sum(0)
         back[at] += error @ w["to_word"][c].T
-    back = back.reshape(before.shape)
-    carried = np.zeros_like(state)
+    old, past, reset, update, new = map(np.array, zip(*kept))
+    by_new = (1 - update) * (1 - new ** 2)
+    by_reset, by_update = past * reset * (1 - reset), (old - new) * update * (1 - update)
+    back, carried = np.ascontiguousarray(back.reshape(before.shape).swapaxes(0, 1)), np.zeros_like(state)
+    to_given, to_past = (np.empty((*old.shape[:2], 3 * HIDDEN), before.dtype) for _ in range(2))
     for t in range(ids.shape[1] - 1, -1, -1):
-        old, past, reset, update, new = kept[t]
-        d_new = carried * (1 - update) * (1 - new ** 2)
-        d_gates = np.concatenate([d_new * past * reset * (1 - reset),
-                                  carried * (old - new) * update * (1 - update)], axis=1)
-        d_given = np.concatenate([d_gates, d_new], axis=1)
-        d_past = np.concatenate([d_gates, d_new * reset], axis=1)
-        np.add.at(g["embed"], ids[:, t], d_given)
-        g["bias"] += d_given.sum(0)
-        g["recur"] += old.T @ d_past
-        carried = carried * update + d_past @ w["recur"].T + back[:, t]
+        d_new = to_given[t, :, 2 * HIDDEN:] = carried * by_new[t]
+        d_past = to_past[t]
+        d_past[:, :HIDDEN] = d_new * by_reset[t]
+        d_past[:, HIDDEN:2 * HIDDEN] = carried * by_update[t]
+        d_past[:, 2 * HIDDEN:] = d_new * reset[t]
+        carried = carried * update[t] + d_past @ w["recur"].T + back[t]
+    to_given[..., :2 * HIDDEN] = to_past[..., :2 * HIDDEN]
+    to_given, to_past = to_given.reshape(-1, 3 * HIDDEN), to_past.reshape(-1, 3 * HIDDEN)
+    g["bias"], g["recur"] = to_given.sum(0), old.reshape(-1, HIDDEN).T @ to_past
+    flat = ids.T.ravel()
+    order = np.argsort(flat, kind="stable")
+    seen, starts = np.unique(flat[order], return_index=True)
+    g["embed"][seen] = np.add.reduceat(to_given[order], starts)
     return g, after
 
 
@@ -204,7 +212,7 @@ def pad(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Trainer:
-    """Adam over truncated windows, with the state carried between the windows of a batch."""
+    """Adam over truncated windows, with the state carried from window to window of a document."""
 
     def __init__(self, weights: dict):
         self.w = {k: v.copy() for k, v in weights.items()}
@@ -212,17 +220,34 @@ class Trainer:
         self.second = {k: np.zeros_like(v) for k, v in weights.items()}
         self.steps = 0
 
-    def learn(self, documents: list[np.ndarray]) -> None:
-        ids, real = pad(documents)
-        state = np.zeros((len(documents), HIDDEN), np.float32)
-        for at in range(0, ids.shape[1], WINDOW):
-            g, state = gradients(self.w, ids[:, at:at + WINDOW], real[:, at:at + WINDOW], state)
-            self.steps += 1
-            scale = LEARNING_RATE * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
-            for k, v in g.items():
-                self.first[k] += 0.1 * (v - self.first[k])
-                self.second[k] += 0.01 * (v * v - self.second[k])
-                self.w[k] -= scale * self.first[k] / (np.sqrt(self.second[k]) + 1e-6)
+    def learn(self, documents: Iterable[np.ndarray]) -> int:
+        """Train on every window of every document and return the number of tokens.
+
+        A document that ends gives its place to the next one, so none waits for
+        a long one. Where few are left, their windows count for less.
+        """
+        documents, running, tokens, most = iter(documents), [], 0, 0
+        state = np.zeros((0, HIDDEN), np.float32)
+        while True:
+            new = list(islice(documents, TRAINED_DOCS - len(running)))
+            running += new
+            if not running:
+                return tokens
+            state = np.concatenate([state, np.zeros((len(new), HIDDEN), np.float32)])
+            ids, real = pad([d[:WINDOW] for d in running])
+            g, state = gradients(self.w, ids, real, state)
+            most, tokens = max(most, len(running)), tokens + int(real.sum())
+            self.step(g, len(running) / most)
+            state = state[[len(d) > WINDOW for d in running]]
+            running = [d[WINDOW:] for d in running if len(d) > WINDOW]
+
+    def step(self, g: dict, share: float) -> None:
+        self.steps += 1
+        scale = share * LEARNING_RATE * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
+        for k, v in g.items():
+            self.first[k] += 0.1 * (v - self.first[k])
+            self.second[k] += 0.01 * (v * v - self.second[k])
+            self.w[k] -= scale * self.first[k] / (np.sqrt(self.second[k]) + 1e-6)
 
 
 def score_documents(w: dict, documents: list[np.ndarray]) -> np.ndarray:
@@ -293,25 +318,14 @@ def train(docs: DataFrame, counts: CorpusCounts, rounds: int = ROUNDS) -> dict:
 
     def one_round(start: dict, number: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer, waiting, n, span = Trainer(start), [], 0, WINDOW * TRAINED_WINDOWS
-            coder = coder_of(counts)
-            for b in batches:
-                for text in b.column(0):
-                    raw = text.as_py()
-                    if zlib.crc32(raw or b"", 1) % rounds != number:
-                        continue
-                    codes = word_codes(raw, coder)
-                    at = zlib.crc32(raw or b"") % max(1, len(codes) - span + 1)
-                    waiting.append(output_ids(codes[at:at + span], outputs))
-                    if len(waiting) == TRAINED_DOCS:
-                        trainer.learn(waiting)
-                        waiting, n = [], n + TRAINED_DOCS
-            if waiting:
-                trainer.learn(waiting)
-            if n + len(waiting):
+            trainer, coder = Trainer(start), coder_of(counts)
+            texts = (text.as_py() for b in batches for text in b.column(0))
+            n = trainer.learn(output_ids(word_codes(raw, coder), outputs) for raw in texts
+                              if zlib.crc32(raw or b"", 1) % rounds == number)
+            if n:
                 part = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int64()), pa.array([_pack(trainer.w)]), pa.array([n + len(waiting)])],
+                    [pa.array([part], pa.int64()), pa.array([_pack(trainer.w)]), pa.array([n], pa.int64())],
                     ["part", "weights", "n"])
         return (docs.select(F.col("text").cast("binary").alias("text"))
                 .mapInArrow(run, "part bigint, weights binary, n bigint"))
