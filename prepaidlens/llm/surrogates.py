@@ -4,7 +4,8 @@ E-mail addresses, phone and card numbers, IP addresses and names after a title
 are replaced. A surrogate is made from a keyed hash of the entity, so the same
 entity gets the same surrogate in every text, however it is punctuated. Numbers
 keep their length and punctuation; names keep the gender of their title and
-their script.
+their script. A last name has one surrogate, whoever bears it; a given name has
+one for each last name it stands with, so a full name stands for one person.
 
 Different entities must stay different: surrogates are checked against each
 other and against all real entities of the corpus, and those that clash are
@@ -65,22 +66,45 @@ def identity(entity: Column) -> Column:
         .otherwise(F.lower(entity))))
 
 
+def person(entity: Column) -> Column:
+    """Gender, given and last name of a full name after a title; null for all else."""
+    full = F.regexp_extract(entity, r" (\p{L}+ \p{L}+)$", 1)
+    gender = F.when(entity.rlike(f"^(?:{TITLES['female']})\\b"), "female:").otherwise("male:")
+    return F.when((kind_of(entity) == "name") & (full != ""), F.concat(gender, full))
+
+
+def identities(entities: Column) -> Column:
+    """All that needs a surrogate of its own in an array of entities."""
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(
+        entities, lambda e: F.array(identity(e), person(e))))))
+
+
 def _number(digest: Column, at: int | Column, size: int) -> Column:
     """A number below ``size`` from four hex digits of a digest."""
     return (F.conv(F.substr(digest, F.lit(1) + F.lit(4) * at, F.lit(4)), 16, 10).cast("int") % size)
 
 
-def _pick(listed: str, digest: Column, at: int) -> Column:
+def _pick(listed: str, digest: Column, at: int | Column) -> Column:
     items = listed.split()
     return F.get(F.array(*map(F.lit, items)), _number(digest, at, len(items)))
 
 
+def _syllables(script: str, digest: Column, n: Column) -> Column:
+    """``n`` syllables, at most the 15 that a digest gives beside its first number."""
+    return F.when(n > 0, F.array_join(F.transform(
+        F.sequence(F.lit(1), F.least(n, F.lit(15))), lambda i: _pick(SYLLABLES[script], digest, i)), "")).otherwise("")
+
+
 def _is_cyrillic(text: Column) -> Column:
     return text.rlike(r"\p{IsCyrillic}$")
 
 
 def replacement(who: Column, key: str, attempt: Column) -> Column:
-    """The surrogate's identity for an entity's identity, in the same notation."""
+    """The surrogate's identity for an entity's identity, in the same notation.
+
+    Names get longer with each attempt, so they never run out. That of a person
+    keeps the real last name, which has a surrogate of its own.
+    """
     kind, value = F.substring_index(who, ":", 1), F.substr(who, F.instr(who, ":") + 1)
 
     def build(digest: Column) -> Column:
@@ -91,30 +115,30 @@ def replacement(who: Column, key: str, attempt: Column) -> Column:
         letters = F.translate(F.substring(digest, 1, 12), "0123456789", "ghijklmnop")
         email = F.concat(letters, F.lit("@mail"), _number(digest, 5, 100), F.lit(".example.org"))
         ip = F.concat_ws(".", *[_number(digest, i, 254) + 1 for i in range(4)])
-        latin, cyrillic = (F.initcap(F.concat(*[_pick(SYLLABLES[s], digest, i) for i in range(4)]))
-                           for s in ("latin", "cyrillic"))
-        name = F.when(_is_cyrillic(value), cyrillic).otherwise(latin)
+        last = lambda script: F.initcap(_syllables(script, digest, attempt + 4))
+        given = lambda script, names: F.initcap(F.concat(
+            _syllables(script, digest, attempt), _pick(GIVEN_NAMES[names], digest, 0)))
+        by_script = lambda latin, cyrillic: F.when(_is_cyrillic(value), cyrillic).otherwise(latin)
+        full = lambda gender: F.concat_ws(" ", by_script(given("latin", gender), given("cyrillic", f"{gender}_cyrillic")),
+                                          F.substring_index(value, " ", -1))
         return F.concat(kind, F.lit(":"), F.when(kind == "email", email).when(kind == "ip", ip)
-                        .when(kind == "name", name).otherwise(digits))
+                        .when(kind == "name", by_script(last("latin"), last("cyrillic")))
+                        .when(kind == "male", full("male")).when(kind == "female", full("female")).otherwise(digits))
 
     return let(F.sha2(F.concat_ws("\n", F.lit(key), who, attempt.cast("string")).cast("binary"), 256), build)
 
 
-def written_like(entity: Column, new: Column, key: str) -> Column:
-    """The surrogate identity ``new`` in the notation of the entity it stands for."""
+def written_like(entity: Column, new: Column, new_person: Column) -> Column:
+    """The surrogate identities ``new`` and, for a full name, ``new_person`` in the
+    notation of the entity they stand for."""
     kind, value = F.substring_index(new, ":", 1), F.substr(new, F.instr(new, ":") + 1)
     step = lambda acc, c: F.when(c.rlike("[0-9]"), F.struct(
         (acc["i"] + 1).alias("i"), F.concat(acc["out"], F.substr(value, acc["i"], F.lit(1))).alias("out"))
     ).otherwise(F.struct(acc["i"].alias("i"), F.concat(acc["out"], c).alias("out")))
     number = F.aggregate(F.split(entity, ""), F.struct(F.lit(1).alias("i"), F.lit("").alias("out")), step,
                          lambda acc: acc["out"])
-    words = F.split(entity, " ")
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), F.get(words, F.lit(1))).cast("binary"), 256)
-    female = entity.rlike(f"^(?:{TITLES['female']})\\b")
-    given = F.when(_is_cyrillic(entity), F.when(female, _pick(GIVEN_NAMES["female_cyrillic"], digest, 0))
-                   .otherwise(_pick(GIVEN_NAMES["male_cyrillic"], digest, 0))).otherwise(
-        F.when(female, _pick(GIVEN_NAMES["female"], digest, 0)).otherwise(_pick(GIVEN_NAMES["male"], digest, 0)))
-    name = F.concat_ws(" ", F.get(words, F.lit(0)), F.when(F.size(words) > 2, given), value)
+    given = F.regexp_extract(new_person, r":(\p{L}+) ", 1)
+    name = F.concat_ws(" ", F.substring_index(entity, " ", 1), given, value)
     return F.when(kind.isin("phone", "card"), number).when(kind == "name", name).otherwise(value)
 
 
@@ -146,19 +170,19 @@ def replace_entities(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(ANY), F.lit(0))
-    entities = docs.select(F.explode(found).alias("e")).select(identity(F.col("e")).alias("who")).distinct().checkpoint()
+    entities = docs.select(F.explode(identities(found)).alias("who")).distinct().checkpoint()
     again = clashes(entities, key)
     marked = docs.withColumn("_attempts", F.create_map().cast("map<string,int>"))
     if not again.isEmpty():
         row = F.xxhash64("doc_id", "text")
-        maps = (docs.select(row.alias("_key"), F.explode(found).alias("e"))
-                .select("_key", identity(F.col("e")).alias("who")).distinct().join(again, "who")
+        maps = (docs.select(row.alias("_key"), F.explode(identities(found)).alias("who")).distinct().join(again, "who")
                 .groupBy("_key").agg(F.map_from_entries(F.collect_list(F.struct("who", "attempt"))).alias("_attempts")))
         marked = docs.withColumn("_own", row).join(maps, F.col("_own") == F.col("_key"), "left")
 
     def surrogate(entity: Column) -> Column:
-        return let(identity(entity), lambda who: written_like(entity, replacement(
-            who, key, F.coalesce(F.try_element_at("_attempts", who), F.lit(0))), key))
+        new = lambda who: replacement(who, key, F.coalesce(F.try_element_at("_attempts", who), F.lit(0)))
+        return let(identity(entity), lambda who: let(person(entity), lambda full: written_like(
+            entity, new(who), F.when(full.isNotNull(), new(full)))))
 
     def rewrite(hits: Column) -> Column:
         pieces = F.arrays_zip(F.split("text", ANY, -1).alias("gap"), hits.alias("hit"))
