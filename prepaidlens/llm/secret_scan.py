@@ -38,13 +38,24 @@ class Rule:
     min_length: int = 1
 
 
+# A private key up to its END line. Where that is missing, up to the end of its
+# base64: long runs in any layout, and shorter ones that fill or end a line.
+# Possessive loops keep Java from recursing once per character.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*(?:Proc-Type|DEK-Info): [^\r\n]*+)*+"
+    r"(?:[^A-Za-z0-9+/=-]{1,16}+[A-Za-z0-9+/=]{20,}+"
+    r"|(?:\r?\n[>\x20\t]*+|(?:\\r)?\\n)[A-Za-z0-9+/=]++(?=[\x20\t]*+(?:[\r\n\\\"']|(?![\s\S])))"
+    r"|\x20[A-Za-z0-9+/]++={1,2})*+)")
+
 # Kinds in the order that breaks ties between spans with the same start.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
