@@ -23,15 +23,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near copies, keep the document with the smallest id.
+    """Of every group of near copies, keep one document.
 
-    Rows that repeat that id count once. Rows without an id cannot be told
-    apart from their copies and are kept.
+    Rows are told apart by a hash of id and text, as ids may be missing or
+    shared by different texts. Rows that repeat both count once.
     """
-    groups = similarity_join.link_near_duplicates(docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null")).select(*docs.columns)
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = similarity_join.link_near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
