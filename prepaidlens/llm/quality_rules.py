@@ -7,7 +7,7 @@ n-grams, compared with a fixed threshold, so the same text always gets the
 same verdict from the same statistics. Plain counting rules come first.
 
 The work is one pass that counts n-grams into a fixed number of buckets with
-partial aggregation, and one pass that scores; texts are never shuffled.
+partial aggregation, and one pass that scores.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from prepaidlens.llm.corpus import WORD, let, read_corpus_table, read_documents,
 BUCKETS = 1 << 14
 # Documents whose mean log ratio is below this are rejected.
 MIN_MEAN_RATIO = -0.05
-# The trusted target is fitted on at most this many documents marked as good.
-MAX_TRUSTED = 20_000
 MIN_WORDS = 50
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -75,13 +73,12 @@ def duplicate_lines(text: Column) -> Column:
 def fit_ratio(corpus: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``weights``: the log ratio of trusted to corpus frequency per bucket.
 
-    ``trusted_ids`` (column ``doc_id``) must be bounded: it is broadcast. Both
-    distributions are smoothed by one count per bucket. Without trusted
-    documents, or on an empty corpus, every weight is 0.
+    ``trusted_ids`` has the column ``doc_id``. Both distributions are smoothed
+    by one count per bucket. Without trusted documents, or on an empty corpus,
+    every weight is 0.
     """
     marked = (corpus.select(F.col("doc_id"), F.col("text"))
-              .join(F.broadcast(trusted_ids.select("doc_id").distinct().withColumn("_good", F.lit(1))),
-                    "doc_id", "left"))
+              .join(trusted_ids.select("doc_id").distinct().withColumn("_good", F.lit(1)), "doc_id", "left"))
     counts = (marked.select("_good", F.explode(ngram_buckets(words_of(F.col("text")), buckets)).alias("b"))
               .groupBy("b").agg(F.count(F.lit(1)).alias("r"), F.count("_good").alias("t")))
     every = F.broadcast(corpus.sparkSession.range(buckets).select(F.col("id").cast("int").alias("b")))
@@ -124,11 +121,10 @@ def judge(docs: DataFrame, model: DataFrame, buckets: int = BUCKETS,
         (~failed & (F.col("w.mean_ratio") >= threshold)).alias("kept"), "w.mean_ratio")
 
 
-def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
-    """At most ``most`` documents marked as good, chosen by the hash of their id."""
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """All documents marked as good."""
     return (labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull())
-            .select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+            .select("doc_id").distinct())
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
