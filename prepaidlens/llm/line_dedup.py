@@ -4,7 +4,7 @@ Lines are compared by a key: the line without white space at its ends, A to Z
 in lower case. Every document sends the 128-bit hashes of its distinct long
 keys; partial aggregation counts them before they are shuffled. The lines of
 frequent keys are then found by position, and each text is put together again
-from the stretches between its dropped lines.
+from the lines at the other positions.
 
 A key may occur in a third of all documents. Keys that hold more than a fixed
 share of all occurrences are few, whatever the size of the corpus; they are
@@ -77,10 +77,12 @@ def dropped_positions(docs: DataFrame, frequent: DataFrame, min_chars: int = MIN
 
 
 def _without(lines: Column, positions: Column) -> Column:
-    """The lines at all other positions: the stretches between the dropped ones."""
+    """The lines at all other positions, in time that grows with the number of lines."""
     starts = F.concat(F.array(F.lit(0)), F.transform(positions, lambda p: p + 1))
     ends = F.concat(positions, F.array(F.size(lines)))
-    return F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+    stays = F.flatten(F.zip_with(starts, ends, lambda a, b: F.concat(
+        F.array_repeat(F.lit(True), b - a), F.array(F.lit(False)))))
+    return let(stays, lambda flags: F.filter(lines, lambda _, i: F.get(flags, i)))
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS) -> DataFrame:
