@@ -62,8 +62,9 @@ def dropped_positions(docs: DataFrame, frequent: DataFrame, min_chars: int = MIN
         "key_1", "key_2", F.struct("keeper").alias("common"))
     others = frequent.where(F.col("n_documents") * MOST_COMMON_KEYS < total).select(
         "key_1", "key_2", F.struct("keeper").alias("other"))
-    lines = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                         F.posexplode(line_keys(F.col("text"))).alias("position", "key"))
+    # Hashed before the lines are spread, or every line would hash its whole text.
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys"))
+    lines = (hashed.select("doc_id", "text_hash", F.posexplode("keys").alias("position", "key"))
              .where(F.length("key") >= min_chars)
              .select("doc_id", "text_hash", "position", *_hashes(F.col("key"))))
     marked = lines.join(F.broadcast(common), ["key_1", "key_2"], "left")
