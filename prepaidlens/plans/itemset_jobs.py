@@ -1,17 +1,18 @@
-"""Jobs from raw recharges to frequent bonus-amount itemsets."""
+"""Jobs from raw recharges to frequent bonus-amount itemsets, rules and offers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepaidlens.config import BASKET_PRESETS, CIRCLES, STUDY_MONTH
+from prepaidlens.config import BASKET_PRESETS, STUDY_MONTH
 from prepaidlens.operators import baskets as B
 from prepaidlens.operators import itemsets as I
 from prepaidlens.plans import sqlparts as Q
 from prepaidlens.plans.common import study
 from prepaidlens.session import run_dir, shared_dir
 from prepaidlens.sources import sinks
+from prepaidlens.sources.text_feeds import scan_baskets
 
 MIN_SUPPORT = 0.01
 
@@ -48,7 +49,7 @@ def bonus_itemset_mining(spark: SparkSession, tables_dir: str, min_support: floa
     # Each circle is mined by its own fit; the baskets are built once.
     shared_dir(spark)
     baskets = _baskets(spark, tables_dir, month).checkpoint(eager=True)
-    found = I.itemsets_by_circle(baskets, CIRCLES, min_support)
+    found = I.itemsets_by_circle(baskets, min_support)
     result = found.withColumn("report_line", I.report_line(F.col("items"), F.col("freq")))
     out = run_dir(spark, "bonus_itemsets")
     sinks.write_table(result, f"{out}/itemsets", ["circle"])
@@ -102,8 +103,10 @@ FROM frequent"""
 def repeat_purchase_itemsets(spark: SparkSession, tables_dir: str,
                              min_support: float = MIN_SUPPORT) -> DataFrame:
     """Frequent itemsets over tagged baskets (``25_2`` = bought 25 at least twice)."""
-    tagged = B.tagged_baskets(study(spark, tables_dir, BASKET_PRESETS).member_counts)
-    return I.itemsets_by_circle(tagged, CIRCLES, min_support, order="tagged")
+    shared_dir(spark)
+    counts = study(spark, tables_dir, BASKET_PRESETS).member_counts.checkpoint()
+    tagged = B.tagged_baskets(I.keep_frequent_tags(counts, min_support)).checkpoint()
+    return I.itemsets_by_circle(tagged, min_support, order="tagged")
 
 
 REPEAT_PURCHASE_ITEMSETS_SQL = f"""WITH {Q.cohort(BASKET_PRESETS)},
@@ -113,3 +116,62 @@ tagged AS (SELECT circle, msisdn,
            FROM tags GROUP BY circle, msisdn),
 {_subsets_sql("tagged")}
 SELECT circle, items, freq FROM frequent"""
+
+
+def rules_from_basket_files(spark: SparkSession, files: str, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """Association rules of every circle with basket files under ``files``.
+
+    The files hold one basket per line, its amounts separated by commas, in
+    folders ``circle=<name>``. Neither the order of lines nor that of amounts
+    matters. Returns circle, antecedent, consequent, freq, confidence, lift.
+    """
+    shared_dir(spark)
+    baskets = scan_baskets(spark, files).select("circle", F.col("items").cast("array<bigint>").alias("items")).checkpoint()
+    itemsets = I.itemsets_by_circle(baskets, min_support).checkpoint()
+    return I.association_rules(itemsets, baskets.groupBy("circle").agg(F.count(F.lit(1)).alias("n")))
+
+
+def basket_file_rules(spark: SparkSession, tables_dir: str, month: int = STUDY_MONTH) -> DataFrame:
+    """Writes the month's basket files and mines those: which bonus purchases imply which others."""
+    files = write_basket_lines(_baskets(spark, tables_dir, month), f"{run_dir(spark, 'basket_rules')}/baskets", month)
+    return rules_from_basket_files(spark, files)
+
+
+BASKET_FILE_RULES_SQL = f"""WITH {_BASKETS_CTE}, {_subsets_sql("baskets")},
+splits AS (
+  SELECT circle, items, freq, unnest(items) AS consequent FROM frequent WHERE len(items) > 1
+)
+SELECT s.circle, list_filter(s.items, x -> x <> s.consequent) AS antecedent, s.consequent, s.freq,
+  s.freq / a.freq AS confidence, s.freq / a.freq / (c.freq / n.n) AS lift
+FROM splits s JOIN n ON n.circle = s.circle
+JOIN frequent a ON a.circle = s.circle AND a.items = list_filter(s.items, x -> x <> s.consequent)
+JOIN frequent c ON c.circle = s.circle AND c.items = [s.consequent]"""
+
+
+def next_bonus_offers(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
+                      month: int = STUDY_MONTH, n: int = 3) -> DataFrame:
+    """Up to ``n`` bonus amounts to offer each cohort member, from what buyers
+    of the same amounts also buy; written per circle."""
+    shared_dir(spark)
+    baskets = _baskets(spark, tables_dir, month).checkpoint()
+    itemsets = I.itemsets_by_circle(baskets, min_support).checkpoint()
+    rules = I.association_rules(itemsets, baskets.groupBy("circle").agg(F.count(F.lit(1)).alias("n")))
+    offers = I.member_offers(baskets, I.basket_offers(baskets, rules, n))
+    path = sinks.write_table(offers, f"{run_dir(spark, 'bonus_offers')}/offers", ["circle"])
+    return sinks.read_table(path, offers)
+
+
+NEXT_BONUS_OFFERS_SQL = f"""WITH {_BASKETS_CTE}, {_subsets_sql("baskets")},
+scored AS (
+  SELECT b.circle, b.msisdn, u.amount, max(f.freq / x.freq) AS score
+  FROM baskets b
+  JOIN (SELECT circle, items, freq, unnest(items) AS amount FROM frequent WHERE len(items) > 1) u
+    ON u.circle = b.circle AND u.amount > 0 AND NOT list_contains(b.items, u.amount)
+      AND list_has_all(b.items, list_filter(u.items, i -> i <> u.amount))
+  JOIN frequent f ON f.circle = u.circle AND f.items = u.items
+  JOIN frequent x ON x.circle = u.circle AND x.items = list_filter(u.items, i -> i <> u.amount)
+  GROUP BY b.circle, b.msisdn, u.amount
+)
+SELECT circle, msisdn, amount, score,
+  CAST(row_number() OVER (PARTITION BY circle, msisdn ORDER BY score DESC, amount) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 3"""

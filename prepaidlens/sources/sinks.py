@@ -29,7 +29,8 @@ def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None,
     """Headerless delimited part files with the columns in the given order."""
     cols = list(columns or df.columns)
     out = df.select(*(partition_by or []), *cols)
-    w = out.write.mode("overwrite").option("header", "false").option("sep", sep)
+    w = (out.write.mode("overwrite").option("header", "false").option("sep", sep)
+         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import re
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from prepaidlens.sources.tables import SCHEMAS
 
 # Field positions per feed and circle: column name -> 0-based position.
 LAYOUTS = {
@@ -29,6 +34,11 @@ LAYOUTS = {
     "arpu_feed": {"KL": {"msisdn": 0, "gross_arpu": 1, "net_arpu": 2, "aon": 3}},
 }
 
+# The table that holds the same feed, for those with more than one circle or reader.
+TABLES = {"recharge_events": "recharges", "subscriber_master": "subscribers", "voice_usage": "voice",
+          "data_usage": "data_usage", "balance_decrements": "decrements", "profile_snapshots": "profiles",
+          "arpu_monthly": "arpu_feed"}
+
 KPI_FILE_SCHEMA = ("msisdn string, rchg_p string, local_og double, std_og double, onnet_og double, "
                    "isd_og double, total_og double, sms double, data double, non_bonus_rchg_amt double, "
                    "bonus_rchg_amt double, n_bonus_rchg_cnt double, bonus_rchg_cnt double, "
@@ -71,6 +81,45 @@ def read_feed(spark: SparkSession, glob: str, feed: str, circle: str, delimiter:
     return parsed.withColumn("circle", F.lit(circle))
 
 
+def as_table(fields: DataFrame, table: str) -> DataFrame:
+    """Text fields with the columns of the feed's raw table, so that both are ingested alike.
+
+    A blank field is null, and so are unreadable numbers and columns that the
+    text lacks. A recharge line has no id of its own and gets one.
+    """
+    columns = []
+    for column in StructType.fromDDL(SCHEMAS[table]):
+        if column.name in fields.columns:
+            value = F.nullif(F.col(column.name).cast("string"), F.lit("")).try_cast(column.dataType)
+        elif column.name == "txn_id":
+            value = F.monotonically_increasing_id()
+        else:
+            value = F.lit(None).cast(column.dataType)
+        columns.append(value.alias(column.name))
+    return fields.select(*columns)
+
+
+def read_circles(spark: SparkSession, feeds_dir: str, table: str, delimiter: str = ",") -> DataFrame:
+    """All circles' lines of one feed, from ``<feeds_dir>/<table>/<circle>``, as its raw table."""
+    feed = TABLES[table]
+    parts = [read_feed(spark, f"{feeds_dir}/{table}/{circle}", feed, circle, delimiter) for circle in LAYOUTS[feed]]
+    return reduce(DataFrame.unionByName, [as_table(part, table) for part in parts])
+
+
+def read_periods(spark: SparkSession, feeds_dir: str, table: str, circle: str, period: str,
+                 delimiter: str = "|") -> DataFrame:
+    """One circle's lines of a periodic feed as its raw table.
+
+    The feed has one folder ``<period>=<date>`` per period, so a filter on the
+    period reads only the folders it needs.
+    """
+    lines = scan_text(spark, f"{feeds_dir}/{table}")
+    fields = F.split(F.col("value"), re.escape(delimiter), -1)
+    layout = LAYOUTS[TABLES[table]][circle]
+    whole = lines.where(F.size(fields) > max(layout.values()))
+    return as_table(whole.select(F.col(period), *[F.get(fields, at).alias(name) for name, at in layout.items()]), table)
+
+
 def scan_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless 15-column KPI file; counts written as ``3.0`` are read as
     doubles and cast back to whole numbers."""
@@ -82,6 +131,8 @@ def scan_kpi_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_baskets(spark: SparkSession, glob: str) -> DataFrame:
-    """One comma-separated transaction per line, as ``items`` (distinct)."""
-    return scan_text(spark, glob).select(
-        F.array_distinct(F.split(F.col("value"), ",")).alias("items"))
+    """One comma-separated transaction per line, as ``items`` (distinct), with
+    the columns that partition the files. An empty line is an empty basket."""
+    lines = scan_text(spark, glob)
+    items = F.array_distinct(F.filter(F.split(F.col("value"), ","), lambda item: item != ""))
+    return lines.select(items.alias("items"), *[c for c in lines.columns if c != "value"])
