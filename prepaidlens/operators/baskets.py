@@ -45,14 +45,14 @@ def combos(member_counts: DataFrame) -> DataFrame:
 
 def tagged_baskets(member_counts: DataFrame) -> DataFrame:
     """Baskets with repeat purchases numbered: ``v_1 .. v_c`` for an amount
-    bought c times, ordered by amount then tag."""
+    bought c times (be it 0), ordered by amount then tag."""
     return _pairs(member_counts).select(
         *KEY,
         F.flatten(F.transform(
             "pairs",
-            lambda p: F.transform(F.sequence(F.lit(1), p["n"].cast("int")),
-                                  lambda k: F.concat(p["amount"].cast("string"), F.lit("_"),
-                                                     k.cast("string")))))
+            lambda p: F.transform(F.array_repeat(p["amount"], p["n"].cast("int")),
+                                  lambda amount, k: F.concat(amount.cast("string"), F.lit("_"),
+                                                             (k + 1).cast("string")))))
         .alias("items"))
 
 

@@ -141,10 +141,10 @@ BASKET_FILE_RULES_SQL = f"""WITH {_BASKETS_CTE}, {_subsets_sql("baskets")},
 splits AS (
   SELECT circle, items, freq, unnest(items) AS consequent FROM frequent WHERE len(items) > 1
 )
-SELECT s.circle, list_filter(s.items, x -> x <> s.consequent) AS antecedent, s.consequent, s.freq,
+SELECT s.circle, list_filter(s.items, lambda i: i <> s.consequent) AS antecedent, s.consequent, s.freq,
   s.freq / a.freq AS confidence, s.freq / a.freq / (c.freq / n.n) AS lift
 FROM splits s JOIN n ON n.circle = s.circle
-JOIN frequent a ON a.circle = s.circle AND a.items = list_filter(s.items, x -> x <> s.consequent)
+JOIN frequent a ON a.circle = s.circle AND a.items = list_filter(s.items, lambda i: i <> s.consequent)
 JOIN frequent c ON c.circle = s.circle AND c.items = [s.consequent]"""
 
 
@@ -167,9 +167,9 @@ scored AS (
   FROM baskets b
   JOIN (SELECT circle, items, freq, unnest(items) AS amount FROM frequent WHERE len(items) > 1) u
     ON u.circle = b.circle AND u.amount > 0 AND NOT list_contains(b.items, u.amount)
-      AND list_has_all(b.items, list_filter(u.items, i -> i <> u.amount))
+      AND list_has_all(b.items, list_filter(u.items, lambda i: i <> u.amount))
   JOIN frequent f ON f.circle = u.circle AND f.items = u.items
-  JOIN frequent x ON x.circle = u.circle AND x.items = list_filter(u.items, i -> i <> u.amount)
+  JOIN frequent x ON x.circle = u.circle AND x.items = list_filter(u.items, lambda i: i <> u.amount)
   GROUP BY b.circle, b.msisdn, u.amount
 )
 SELECT circle, msisdn, amount, score,
