@@ -27,6 +27,11 @@ def data_divisor(divisors: dict = DATA_DIVISOR):
     return expr.otherwise(F.lit(1.0))
 
 
+def align_data(kpis: DataFrame, divisors: dict = DATA_DIVISOR) -> DataFrame:
+    """Rows of any circle with ``data`` in MB."""
+    return kpis.withColumn("data", F.col("data") / data_divisor(divisors))
+
+
 def pooled_kpis(kpis: DataFrame, divisors: dict = DATA_DIVISOR) -> DataFrame:
     """Both circles' KPI rows with numeric columns as doubles and data in MB."""
     return kpis.select(

@@ -88,14 +88,9 @@ class SegmentModel:
     def assign(self, df: DataFrame, out_col: str = "segment") -> DataFrame:
         """Nearest centre by squared Euclidean distance, as a plain expression
         (k small), ties to the lower segment number."""
-        dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(self.columns, centre))
-                 for centre in self.centres]
-        best = F.least(*dists) if len(dists) > 1 else dists[0]
-        label = None
-        for i, d in enumerate(dists):
-            label = (F.when(d == best, F.lit(i + 1)) if label is None
-                     else label.when(d == best, F.lit(i + 1)))
-        return df.withColumn(out_col, label.cast("int"))
+        distances = [F.struct(sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(self.columns, centre)).alias("d"),
+                              F.lit(i + 1).alias("segment")) for i, centre in enumerate(self.centres)]
+        return df.withColumn(out_col, F.array_min(F.array(*distances))["segment"])
 
 
 def fit_segments(points: DataFrame, cols=USAGE_FEATURES, k: int = 8, seed: int = SEED,
@@ -163,3 +158,18 @@ def segment_categories(labelled: DataFrame, col: str = "rchg_p", max_levels: int
              .groupBy("segment").agg(F.lit("(Other)").alias("level"),
                                      (F.max("_rows") - F.sum("n")).alias("n")))
     return kept.select("segment", "level", "n").unionByName(other)
+
+
+def segment_moves(labelled: DataFrame, months: list) -> DataFrame:
+    """Subscribers per (month, from_segment, to_segment) for every month after the first.
+
+    ``labelled`` has one row per subscriber and month. Segment 0 stands for a
+    month without a row; absence in both months counts nothing.
+    """
+    segments = [F.coalesce(F.max(F.when(F.col("month") == F.lit(m), F.col("segment"))), F.lit(0)).alias(f"_{i}")
+                for i, m in enumerate(months)]
+    per_key = labelled.groupBy("msisdn").agg(*segments)
+    steps = F.array(*[F.struct(F.lit(m).alias("month"), F.col(f"_{i}").alias("from_segment"),
+                               F.col(f"_{i + 1}").alias("to_segment")) for i, m in enumerate(months[1:])])
+    return (per_key.select(F.inline(steps)).where("from_segment > 0 OR to_segment > 0")
+            .groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("n_subscribers")))

@@ -19,8 +19,12 @@ def typed_recharges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def study(spark: SparkSession, tables_dir: str, presets: dict | None = None,
-          month: int = STUDY_MONTH, year: int | None = None, min_aon: int = MIN_AON) -> Cohort:
-    """The cohort and its intermediate tables for one month and preset choice."""
+          month: int = STUDY_MONTH, year: int | None = None, min_aon: int = MIN_AON,
+          recharges: DataFrame | None = None) -> Cohort:
+    """The cohort and its intermediate tables for one month and preset choice,
+    from the raw feed or from typed ``recharges``."""
     f = feeds(spark, tables_dir)
-    return Cohort(ingest.typed_recharges(f.recharge_events, month, year), f.subscriber_master,
+    if recharges is None:
+        recharges = ingest.typed_recharges(f.recharge_events, month, year)
+    return Cohort(recharges, f.subscriber_master,
                   f.standard_amounts, dict(presets or KPI_PRESETS), month, year, min_aon)

@@ -12,7 +12,8 @@ from prepaidlens.operators import baskets as B
 from prepaidlens.operators import snapshots as SN
 from prepaidlens.operators import trends as T
 from prepaidlens.operators import weekly as W
-from prepaidlens.operators.cohort import classify_recharges, restrict_to_cohort
+from prepaidlens.operators.cohort import classify_recharges, restrict_to_cohort, tenured_master
+from prepaidlens.operators.lift import daily_sums, first_purchases, usage_lift
 from prepaidlens.plans import sqlparts as Q
 from prepaidlens.plans.common import feeds, study, typed_recharges
 from prepaidlens.plans.kpi_jobs import KpiInputs
@@ -288,3 +289,51 @@ WEEKLY_KPI_SERIES_BUILD_SQL = f"""WITH {Q.cohort(KPI_PRESETS)}, {Q.VOICE}, {Q.DA
     [_weekly_sql("typed_voice", "call_date", m, m) for m in VOICE_MEASURES]
     + [_weekly_sql("typed_data", "usage_date", "volume", "data"),
        _weekly_sql("typed_decrements", "decrement_date", "decrement", "decrement")])
+
+
+def usage_lift_after_bonus(spark: SparkSession, tables_dir: str, month: dt.date = dt.date(2014, 11, 1),
+                           days: int = 14) -> DataFrame:
+    """Whether subscribers talk, text and surf more after buying a bonus
+    product: mean usage ``days`` before and after, per circle and amount."""
+    f = feeds(spark, tables_dir)
+    bonus = study(spark, tables_dir, KPI_PRESETS, month.month, month.year).bonus
+    buyers = restrict_to_cohort(first_purchases(bonus), tenured_master(f.subscriber_master))
+    # No purchase of the month looks at usage outside this period.
+    first = month - dt.timedelta(days=days)
+    last = month + dt.timedelta(days=31 + days)
+    voice = ingest.typed_voice(f.voice_usage).where(F.col("call_date").between(F.lit(first), F.lit(last)))
+    data = ingest.typed_data(f.data_usage).where(F.col("usage_date").between(F.lit(first), F.lit(last)))
+    daily = [daily_sums(voice, "call_date", {"total_og": "total_og", "sms": "sms"}),
+             daily_sums(data, "usage_date", {"data": "volume_mb"})]
+    return usage_lift(buyers, daily, ["total_og", "sms", "data"], days)
+
+
+USAGE_LIFT_AFTER_BONUS_SQL = f"""WITH {Q.cohort(KPI_PRESETS, "event_date >= DATE '2014-11-01' AND event_date < DATE '2014-12-01'")},
+{Q.VOICE},
+{Q.DATA},
+purchases AS (
+  SELECT b.circle, b.msisdn, b.amount, min(b.event_date) AS day_0
+  FROM bonus b SEMI JOIN cohort c ON b.circle = c.circle AND b.msisdn = c.msisdn GROUP BY ALL
+),
+voice AS (
+  SELECT p.circle, p.msisdn, p.amount,
+    sum(total_og) FILTER (WHERE call_date < day_0) AS total_og_before,
+    sum(total_og) FILTER (WHERE call_date >= day_0) AS total_og_after,
+    sum(sms) FILTER (WHERE call_date < day_0) AS sms_before, sum(sms) FILTER (WHERE call_date >= day_0) AS sms_after
+  FROM purchases p JOIN typed_voice v ON v.circle = p.circle AND v.msisdn = p.msisdn
+    AND v.call_date BETWEEN day_0 - 14 AND day_0 + 13
+  GROUP BY ALL
+),
+data AS (
+  SELECT p.circle, p.msisdn, p.amount, sum(volume_mb) FILTER (WHERE usage_date < day_0) AS data_before,
+    sum(volume_mb) FILTER (WHERE usage_date >= day_0) AS data_after
+  FROM purchases p JOIN typed_data d ON d.circle = p.circle AND d.msisdn = p.msisdn
+    AND d.usage_date BETWEEN day_0 - 14 AND day_0 + 13
+  GROUP BY ALL
+)
+SELECT p.circle, p.amount, count(*) AS n_buyers,
+  avg(coalesce(total_og_before, 0)) AS total_og_before, avg(coalesce(total_og_after, 0)) AS total_og_after,
+  avg(coalesce(sms_before, 0)) AS sms_before, avg(coalesce(sms_after, 0)) AS sms_after,
+  avg(coalesce(data_before, 0)) AS data_before, avg(coalesce(data_after, 0)) AS data_after
+FROM purchases p LEFT JOIN voice v USING (circle, msisdn, amount) LEFT JOIN data d USING (circle, msisdn, amount)
+GROUP BY p.circle, p.amount"""
