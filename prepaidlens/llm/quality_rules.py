@@ -77,8 +77,9 @@ def fit_ratio(corpus: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS)
     by one count per bucket. Without trusted documents, or on an empty corpus,
     every weight is 0.
     """
-    marked = (corpus.select(F.col("doc_id"), F.col("text"))
-              .join(trusted_ids.select("doc_id").distinct().withColumn("_good", F.lit(1)), "doc_id", "left"))
+    # The same join at every size: the ids grow with the corpus and are never broadcast.
+    trusted = trusted_ids.select("doc_id").distinct().withColumn("_good", F.lit(1)).hint("shuffle_hash")
+    marked = corpus.select("doc_id", "text").join(trusted, "doc_id", "left")
     counts = (marked.select("_good", F.explode(ngram_buckets(words_of(F.col("text")), buckets)).alias("b"))
               .groupBy("b").agg(F.count(F.lit(1)).alias("r"), F.count("_good").alias("t")))
     every = F.broadcast(corpus.sparkSession.range(buckets).select(F.col("id").cast("int").alias("b")))

@@ -1,14 +1,16 @@
 """Linking near-duplicate texts by the Jaccard similarity of word shingles.
 
-The join is exact and uses partition signatures. Two sets a and b of hashes
+The join is exact and uses PartEnum signatures. Two sets a and b of hashes
 with similarity 0.8 or more differ in at most (|a| + |b|) / 9 elements. The
-domain of hashes is partitioned into p ranges, with p fixed for a band of set
-sizes. Each difference spoils one range at most, so similar sets agree on all
-others, and each of those is a signature they share. A set with m filled
-ranges and at most k differences therefore shares at least m - k signatures
-with any partner. That gives two filters without loss: a set with fewer shared
-signatures has no partner, and of the shared ones the m - k - 1 most frequent
-can be left out. Passages that many texts quote thus make no candidates.
+domain of hashes is partitioned into p ranges of three parts, with p fixed for
+a band of set sizes, and every subset of two parts of a range gives a
+signature: a range with one difference still has one subset without any. There
+are more than half as many ranges as possible differences, so similar sets
+share a signature, and the fewer differences they can have for their size, the
+more. That gives two filters without loss: with k the least number that a set
+shares with any partner, a set with fewer shared signatures has no partner,
+and of the shared ones the k - 1 most frequent can be left out. Passages that
+many texts quote thus make no candidates.
 
 Texts with the same shingles count as one class. Within a signature every
 class is first compared with the most connected one only; what that links
@@ -31,12 +33,13 @@ from prepaidlens.llm.workers import ship_package
 from prepaidlens.session import shared_dir
 
 SHINGLE = 5
-# Mean number of shingles per range for the largest sets of a size band.
-FILL = 3.2
+PARTS = 3  # of each range; signatures enumerate the pairs of parts
+RANGES_PER_DIFFERENCE = 0.55  # above a half, so that some range has one difference at most
 SMALLEST = 4  # smaller sets are similar to equal sets only
 OUTLINE_WORDS = 16
-RANGED = 256  # a power of two; smaller sets are compared by single elements
+RANGED = 32  # a power of two; smaller sets are compared by single elements
 CACHED_WORDS = 1_000_000
+ID_BITS = 1 << 24
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xFF51AFD7ED558CCD], np.uint64)
 
@@ -84,10 +87,11 @@ def _salt(kind: int) -> np.uint64:
 def signatures(elements: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """(scheme, least number shared with a partner, signatures) of a set.
 
-    Scheme 0 finds pairs of sets below ``RANGED`` elements, where every element
-    is a range of its own. Scheme 2j finds pairs whose larger set has 2**j to
-    2**(j+1) - 1 elements. If so few ranges are filled that all could differ, a
-    set could miss another such set: scheme 2j + 1 compares those by elements.
+    Scheme 0 finds pairs of sets below ``RANGED`` elements by their elements.
+    Scheme 2j finds pairs whose larger set has 2**j to 2**(j+1) - 1 elements.
+    Subsets of parts without elements are left out. If so many are empty that
+    all others could differ, a set could miss another such set: scheme 2j + 1
+    compares those by elements.
     """
     n = len(elements)
     if n < SMALLEST:
@@ -99,17 +103,35 @@ def signatures(elements: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         largest = min((2 << scheme) - 1, n * 5 // 4)
         if largest < max(RANGED, 1 << scheme):
             continue
-        ranges = np.uint64(round((2 << scheme) / FILL))
-        # Elements are sorted, so those of a range are next to each other.
-        place = ((elements >> np.uint64(32)) * ranges) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
-        sums = np.add.reduceat(_mix(elements), first)
-        spare = len(first) - (n + largest) // 9
-        yield 2 * scheme, max(1, spare), _mix(sums + place[first] * _ODD[2] + _salt(2 * scheme))
+        ranges = int(RANGES_PER_DIFFERENCE * ((4 << scheme) // 9)) + 2
+        found = _part_pairs(elements, ranges, _salt(2 * scheme))
+        differences = (n + largest) // 9
+        # A difference spoils two pairs of a range, a second one there the third.
+        unspoilt = PARTS * ranges - differences - min(differences, ranges)
+        spare = unspoilt - (PARTS * ranges - len(found))
+        yield 2 * scheme, max(1, spare), found
         if spare < 1:
             yield 2 * scheme + 1, (4 * n + 4) // 5, _mix(elements + _salt(2 * scheme + 1))
 
 
+def _part_pairs(elements: np.ndarray, ranges: int, salt: np.uint64) -> np.ndarray:
+    """A signature for every pair of parts of a range that holds elements."""
+    parts = PARTS * ranges
+    place = (((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+    # Elements are sorted, so those of a part are next to each other.
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+    sums = np.zeros(parts, np.uint64)
+    sums[place[first]] = np.add.reduceat(_mix(elements), first)
+    filled = np.zeros(parts, bool)
+    filled[place[first]] = True
+    sums, filled = sums.reshape(ranges, PARTS), filled.reshape(ranges, PARTS)
+    # Each pair is named by the part that it leaves out.
+    pairs = sums.sum(axis=1, keepdims=True) - sums
+    some = (filled.sum(axis=1, keepdims=True) - filled) > 0
+    names = np.arange(parts, dtype=np.uint64).reshape(ranges, PARTS) * _ODD[2]
+    return _mix(pairs + names + salt)[some]
+
+
 def _text_bytes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"))
 
@@ -182,6 +204,22 @@ def telling_signatures(rows: DataFrame) -> DataFrame:
             .where("rank <= n - need + 1").select("signature", "class", "weight"))
 
 
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``, and some others.
+
+    Ids set bits of a bitmap of fixed size, 2 MB in all, which is small enough to
+    broadcast whatever the number of ids. Most texts that a join on doc_id would
+    drop are so dropped before they are shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BITS)) + 1
+    bitmaps = (ids.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+               .groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (docs.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmaps), "_bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes with similarity 0.8 or more, from whole texts.
 
@@ -208,7 +246,8 @@ def verified(pairs: DataFrame, docs: DataFrame, members: DataFrame) -> DataFrame
                 keep.append(100 * common >= 80 * (len(x) + len(y) - common))
             yield b.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    elements = (_text_bytes(docs).join(speakers, "doc_id", "left_semi")
+    # Texts that no pair asks for find no partner in the joins below.
+    elements = (likely_among(_text_bytes(docs), speakers).select("doc_id", "text")
                 .mapInArrow(sets, "class bigint, elements binary").dropDuplicates(["class"]))
     left = elements.select(F.col("class").alias("a"), F.col("elements").alias("x"))
     right = elements.select(F.col("class").alias("b"), F.col("elements").alias("y"))
