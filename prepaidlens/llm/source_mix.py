@@ -126,7 +126,7 @@ def mix(docs: DataFrame, weight_cycle: tuple[int, ...] = WEIGHT_CYCLE,
     uses = _block_uses(schedule(targets, slots))
     plan = (targets.alias("t").join(uses.alias("u"), F.col("t.source").eqNullSafe(F.col("u.source")), "left")
             .select(F.col("t.source").alias("_source"), F.col("source_size").alias("_source_size"),
-                    F.col("target").alias("_target"), "blocks", "uses"))
+                    F.col("target").alias("_target"), F.col("blocks").alias("_blocks"), F.col("uses").alias("_uses")))
 
     # Position in the shuffled source: a running sum inside each bucket plus the buckets before it.
     keyed = (sized.withColumn("_h", F.xxhash64("doc_id", "text"))
@@ -145,9 +145,9 @@ def mix(docs: DataFrame, weight_cycle: tuple[int, ...] = WEIGHT_CYCLE,
 
     def played_before(x: Column) -> Column:
         """Words the mix plays from the first ``x`` words of the source."""
-        block = F.least(F.expr("0L") + F.floor(((x + 1) * F.col("blocks") - 1) / F.col("_source_size")),
-                        F.size("uses") - 1)
-        use = F.get(F.col("uses"), block.cast("int"))
+        block = F.least(F.expr("0L") + F.floor(((x + 1) * F.col("_blocks") - 1) / F.col("_source_size")),
+                        F.size("_uses") - 1)
+        use = F.get(F.col("_uses"), block.cast("int"))
         return F.coalesce(use["before"] + F.aggregate(
             use["plays"], F.lit(0).cast("long"), lambda acc, p: acc + F.least(p, x - use["start"])), F.lit(0))
 
