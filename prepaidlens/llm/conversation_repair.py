@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepaidlens.llm.line_dedup import WHITE_SPACE
+from prepaidlens.llm.corpus import WHITE_SPACE
 from prepaidlens.llm.workers import ship_package
 
 RELABEL_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 2, 3, 2, 1

@@ -18,10 +18,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepaidlens.llm.corpus import let, read_documents
+from prepaidlens.llm.corpus import WHITE_SPACE, let, read_documents
 from prepaidlens.session import shared_dir
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
 MIN_DOCUMENTS = 3
 MIN_CHARS = 20
 # At most this many keys can each hold at least this fraction of all occurrences.

@@ -2,7 +2,8 @@
 
 import string
 
-from prepaidlens.llm.line_dedup import WHITE_SPACE, drop_shared_lines
+from prepaidlens.llm.corpus import WHITE_SPACE
+from prepaidlens.llm.line_dedup import drop_shared_lines
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 MENU, FOOTER = "Home | News | About | Contact", "All rights reserved, 2014 édition"
