@@ -1,9 +1,9 @@
 """Weekly series around an anchor date: seven 7-day buckets, weeks -3 to 3.
 
 Weeks are floored (day -1 is week -1), so the window runs from 21 days
-before the anchor to 27 days after it. Sums are built with one conditional
-sum per slot inside a single aggregation, after unpivoting the measures, so
-each feed is scanned once.
+before the anchor to 27 days after it. Measures are summed per subscriber and
+week before they are unpivoted; one conditional sum per slot then makes the
+series, so each feed is scanned once.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ def weekly_buckets(long_rows: DataFrame, keys: list[str], radius: int = WEEK_RAD
 
 
 def measures_long(df: DataFrame, measures, keep: list[str]) -> DataFrame:
-    """(keep..., kpi, value) rows for each measure."""
-    typed = df.select(*keep, *[F.col(m).cast("double").alias(m) for m in measures])
-    return typed.unpivot(keep, list(measures), "kpi", "value")
+    """(keep..., kpi, value) rows: each measure summed over equal ``keep`` columns, nulls as 0.
+
+    Summing first leaves one row per subscriber and week to unpivot, not every feed row.
+    """
+    sums = df.groupBy(*keep).agg(*[F.sum(F.coalesce(F.col(m).cast("double"), F.lit(0.0))).alias(m) for m in measures])
+    return sums.unpivot(keep, list(measures), "kpi", "value")

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from prepaidlens.operators import scaling as S
 from prepaidlens.operators import segments as G
 from prepaidlens.plans.analysis_jobs import pooled
-from prepaidlens.plans.common import typed_recharges
+from prepaidlens.plans.common import feeds
 from prepaidlens.plans.kpi_jobs import kpi_table
+from prepaidlens.sources import ingest
 
 # Relative rank error of the quantile sketches is about 1 / ACCURACY.
 ACCURACY = 10_000
@@ -27,8 +28,10 @@ def approx_percentile_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_rechargers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct recharging subscribers per circle and month
-    (HyperLogLog++ with relative standard deviation ``rsd``)."""
-    return (typed_recharges(spark, tables_dir)
+    (HyperLogLog++ with relative standard deviation ``rsd``).
+
+    Repeated deliveries don't change a distinct count, so they are not merged."""
+    return (ingest.parse_recharges(feeds(spark, tables_dir).recharge_events).where("reason IS NULL")
             .groupBy("circle", F.trunc("event_date", "month").alias("month"))
             .agg(F.approx_count_distinct("msisdn", rsd).cast("double").alias("n_subscribers_est")))
 

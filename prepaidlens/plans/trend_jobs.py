@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepaidlens.config import KPI_PRESETS, VOICE_MEASURES, WEEK_ANCHOR
+from prepaidlens.functions.dates import month_start
 from prepaidlens.operators import baskets as B
 from prepaidlens.operators import snapshots as SN
 from prepaidlens.operators import trends as T
@@ -63,8 +64,12 @@ def combo_transitions(spark: SparkSession, tables_dir: str,
                       from_month: dt.date = dt.date(2014, 10, 1),
                       to_month: dt.date = dt.date(2014, 11, 1)) -> DataFrame:
     """How tenured subscribers' bonus combinations change between two months."""
-    bonus = _classified(spark, tables_dir).where("is_bonus")
-    return T.combo_transitions(bonus, feeds(spark, tables_dir).subscriber_master, from_month, to_month)
+    f = feeds(spark, tables_dir)
+    # Deliveries of a recharge share its date, so the months are picked before they are merged.
+    valid = ingest.parse_recharges(f.recharge_events).where(
+        F.col("reason").isNull() & month_start("event_date").isin(from_month, to_month))
+    bonus = classify_recharges(ingest.first_delivery(valid), f.standard_amounts, KPI_PRESETS).where("is_bonus")
+    return T.combo_transitions(bonus, f.subscriber_master, from_month, to_month)
 
 
 COMBO_TRANSITIONS_SQL = f"""WITH {_ALL_CLASSIFIED},
