@@ -20,7 +20,7 @@ KEY = ["circle", "msisdn"]
 KPI_COLUMNS = ["circle", "msisdn", "rchg_p", *VOICE_MEASURES, "data", "non_bonus_rchg_amt",
                "bonus_rchg_amt", "n_bonus_rchg_cnt", "bonus_rchg_cnt", "net_arpu", "aon"]
 
-# The reference's 15 columns, in file order (no circle).
+# The 15 columns of a KPI file, in order (no circle).
 KPI_FILE_COLUMNS = KPI_COLUMNS[1:]
 
 

@@ -46,7 +46,7 @@ class KpiInputs:
 
 def kpi_table(spark: SparkSession, tables_dir: str, keep_members_without_data: bool = False,
               month: int = STUDY_MONTH, year: int | None = None) -> DataFrame:
-    """The 16-column KPI table (circle plus the 15 reference columns)."""
+    """The 16-column KPI table (circle plus the 15 columns of a KPI file)."""
     return KpiInputs(spark, tables_dir, KPI_PRESETS, month, year).kpis(keep_members_without_data)
 
 
@@ -104,7 +104,7 @@ SELECT * FROM arpu"""
 
 def _publish_kpis(spark: SparkSession, kpis: DataFrame, job: str, month: int) -> DataFrame:
     """Writes the KPI table per circle and month (Parquet) and the headerless
-    comma-separated copy in the reference column order; returns the table."""
+    comma-separated copy in the column order of KPI files; returns the table."""
     out = run_dir(spark, job)
     labelled = kpis.withColumn("month", F.lit(month))
     sinks.write_table(labelled, f"{out}/table", ["circle", "month"])
