@@ -124,6 +124,42 @@ def member_offers(baskets: DataFrame, offers: DataFrame, parts: int = MEMBER_PAR
             .select("circle", "msisdn", F.inline("_offers").alias("amount", "score", "rank")))
 
 
+def popular_offers(baskets: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each member as many offers as in ``offers``, but simply the amounts that most baskets hold.
+
+    Amounts in the member's own basket and those up to 0 are left out; equal
+    numbers of baskets go to the smaller amount. Returns circle, msisdn, amount, rank.
+    """
+    holders = (baskets.select("circle", F.explode("items").alias("amount")).where("amount > 0")
+               .groupBy("circle", "amount").agg(F.count(F.lit(1)).alias("_n")))
+    ranking = holders.groupBy("circle").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("_n")).alias("n"), "amount"))).alias("_ranking"))
+    asked = offers.groupBy("circle", "msisdn").agg(F.count(F.lit(1)).cast("int").alias("_asked"))
+    # No basket can hold more of the first amounts than it has items.
+    first = F.slice(F.col("_ranking")["amount"], F.lit(1), F.size("items") + F.col("_asked"))
+    offered = F.slice(F.array_except(first, F.col("items")), F.lit(1), F.col("_asked"))
+    return (baskets.join(asked, ["circle", "msisdn"]).join(ranking, "circle")
+            .select("circle", "msisdn", F.posexplode(offered).alias("_at", "amount"))
+            .select("circle", "msisdn", "amount", (F.col("_at") + 1).alias("rank")))
+
+
+def offers_taken(offers: DataFrame, popular: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How many offers of each rank were bought, next to the popular ones.
+
+    Returns circle, rank, n_offers, n_taken, taken_share, n_popular_taken, popular_share.
+    """
+    columns = ["circle", "msisdn", "amount", "rank"]
+    both = (offers.select(*columns, F.lit(False).alias("_popular"))
+            .unionByName(popular.select(*columns, F.lit(True).alias("_popular"))))
+    bought = purchases.select("circle", "msisdn", "amount").distinct().withColumn("_taken", F.lit(True))
+    n_offers = F.count_if(~F.col("_popular"))
+    n_taken = F.count_if(F.col("_taken") & ~F.col("_popular"))
+    n_popular_taken = F.count_if(F.col("_taken") & F.col("_popular"))
+    return (both.join(bought, ["circle", "msisdn", "amount"], "left").groupBy("circle", "rank")
+            .agg(n_offers.alias("n_offers"), n_taken.alias("n_taken"), (n_taken / n_offers).alias("taken_share"),
+                 n_popular_taken.alias("n_popular_taken"), (n_popular_taken / n_offers).alias("popular_share")))
+
+
 def report_line(items: Column, freq: Column) -> Column:
     """``[a,b], freq``: the printable form of an itemset."""
     return F.format_string("[%s], %d", F.array_join(F.transform(items, lambda x: x.cast("string")), ","),

@@ -148,12 +148,14 @@ JOIN frequent a ON a.circle = s.circle AND a.items = list_filter(s.items, lambda
 JOIN frequent c ON c.circle = s.circle AND c.items = [s.consequent]"""
 
 
-def next_bonus_offers(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
-                      month: int = STUDY_MONTH, n: int = 3) -> DataFrame:
-    """Up to ``n`` bonus amounts to offer each cohort member, from what buyers
-    of the same amounts also buy; written per circle."""
+def cohort_baskets(spark: SparkSession, tables_dir: str, month: int = STUDY_MONTH) -> DataFrame:
+    """The month's bonus basket of each cohort member, checkpointed: circle, msisdn, items."""
     shared_dir(spark)
-    baskets = _baskets(spark, tables_dir, month).checkpoint()
+    return _baskets(spark, tables_dir, month).checkpoint()
+
+
+def write_offers(spark: SparkSession, baskets: DataFrame, min_support: float = MIN_SUPPORT, n: int = 3) -> DataFrame:
+    """Mines the baskets and writes up to ``n`` offers for each basket's owner, per circle."""
     itemsets = I.itemsets_by_circle(baskets, min_support).checkpoint()
     rules = I.association_rules(itemsets, baskets.groupBy("circle").agg(F.count(F.lit(1)).alias("n")))
     offers = I.member_offers(baskets, I.basket_offers(baskets, rules, n))
@@ -161,7 +163,14 @@ def next_bonus_offers(spark: SparkSession, tables_dir: str, min_support: float =
     return sinks.read_table(path, offers)
 
 
-NEXT_BONUS_OFFERS_SQL = f"""WITH {_BASKETS_CTE}, {_subsets_sql("baskets")},
+def next_bonus_offers(spark: SparkSession, tables_dir: str, min_support: float = MIN_SUPPORT,
+                      month: int = STUDY_MONTH, n: int = 3) -> DataFrame:
+    """Up to ``n`` bonus amounts to offer each cohort member, from what buyers
+    of the same amounts also buy; written per circle."""
+    return write_offers(spark, cohort_baskets(spark, tables_dir, month), min_support, n)
+
+
+OFFERS_CTE = f"""{_BASKETS_CTE}, {_subsets_sql("baskets")},
 scored AS (
   SELECT b.circle, b.msisdn, u.amount, max(f.freq / x.freq) AS score
   FROM baskets b
@@ -171,7 +180,10 @@ scored AS (
   JOIN frequent f ON f.circle = u.circle AND f.items = u.items
   JOIN frequent x ON x.circle = u.circle AND x.items = list_filter(u.items, lambda i: i <> u.amount)
   GROUP BY b.circle, b.msisdn, u.amount
-)
-SELECT circle, msisdn, amount, score,
-  CAST(row_number() OVER (PARTITION BY circle, msisdn ORDER BY score DESC, amount) AS INTEGER) AS rank
-FROM scored QUALIFY rank <= 3"""
+),
+offers AS (
+  SELECT circle, msisdn, amount, score,
+    CAST(row_number() OVER (PARTITION BY circle, msisdn ORDER BY score DESC, amount) AS INTEGER) AS rank
+  FROM scored QUALIFY rank <= 3
+)"""
+NEXT_BONUS_OFFERS_SQL = f"WITH {OFFERS_CTE} SELECT * FROM offers"
