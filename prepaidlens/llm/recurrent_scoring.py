@@ -360,17 +360,34 @@ def count_words(docs: DataFrame) -> DataFrame:
     return rows.groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(words: DataFrame, most: int = FREQUENT_WORDS) -> list[tuple[int, int]]:
+    """The most frequent of ``words`` (code, n), by falling n: ``most`` at the most.
+
+    Words of about equal frequency, within 0.3 %, are taken or left together.
+    How many there are of each frequency decides where to stop, so no other
+    words leave the cluster.
+    """
+    words = words.withColumn("level", F.floor(F.log2("n") * 256).cast("int"))
+    sizes = sorted(words.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True)
+    reached = np.cumsum([r["n"] for r in sizes])
+    taken = int(np.searchsorted(reached, most, side="right"))
+    if not taken:
+        return []
+    found = words.where(F.col("level") >= sizes[taken - 1]["level"]).select("code", "n").collect()
+    return sorted(map(tuple, found), key=lambda word: (-word[1], word[0]))
+
+
 def summarise(words: DataFrame) -> CorpusCounts:
     """The bounded part of the corpus counts ``words`` (code, n)."""
-    top = words.orderBy(F.desc("n"), "code").limit(FREQUENT_WORDS).collect()
+    top = frequent_words(words)
     groups = (words.groupBy(F.expr("code & 255").cast("int").alias("g"))
               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("d")).collect())
     tokens, distinct = np.zeros(GROUPS), np.zeros(GROUPS)
     for g, n, d in groups:
         tokens[g], distinct[g] = n, d
     total, different = int(tokens.sum()), int(distinct.sum())
-    codes = np.array([r["code"] for r in top], np.int64)
-    counts = np.array([r["n"] for r in top], np.float64)
+    codes = np.array([code for code, _ in top], np.int64)
+    counts = np.array([n for _, n in top], np.float64)
     own = codes[:OWN_OUTPUTS] & 0xFF
     tokens -= np.bincount(own, counts[:OWN_OUTPUTS], GROUPS)
     distinct -= np.bincount(own, minlength=GROUPS)
