@@ -10,11 +10,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from prepaidlens.sources.tables import SCHEMAS
 
+BATCH_BYTES = 1 << 30
+
+
 def landing_stream(spark: SparkSession, landing_dir: str, feed: str,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """A feed's landing folder as a stream, oldest files first."""
+                   batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A feed's landing folder as a stream, oldest files first.
+
+    A micro-batch takes files up to ``batch_bytes`` together, so a feed that
+    lands in many files is read by many tasks and not in as many batches.
+    """
     return (spark.readStream.schema(SCHEMAS[feed])
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxBytesPerTrigger", batch_bytes)
             .parquet(landing_dir))
 
 

@@ -12,6 +12,7 @@ from prepaidlens.functions.dates import month_start
 from prepaidlens.operators.cohort import classify_recharges
 from prepaidlens.sources import ingest
 from prepaidlens.streaming.common import (
+    BATCH_BYTES,
     landing_stream,
     latest_rows,
     read_optional,
@@ -21,7 +22,7 @@ from prepaidlens.streaming.common import (
 
 
 def ingest_recharge_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                           files_per_trigger: int = 1,
+                           batch_bytes: int = BATCH_BYTES,
                            on_new_rows: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Validates landed recharge files micro-batch by micro-batch and merges
     them into the typed recharge table by txn_id.
@@ -56,7 +57,7 @@ def ingest_recharge_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         finally:
             parsed.unpersist()
 
-    stream = landing_stream(spark, landing_dir, "recharge_events", files_per_trigger)
+    stream = landing_stream(spark, landing_dir, "recharge_events", batch_bytes)
     run_until_caught_up(stream.writeStream.foreachBatch(merge), f"{out_dir}/_checkpoint")
     return spark.read.parquet(table).select(*ingest.RECHARGE_COLUMNS)
 
@@ -66,7 +67,7 @@ DAILY_TOTAL_COLUMNS = ["circle", "event_date", "recharge_class", "n_recharges",
 
 def daily_recharge_totals_stream(spark: SparkSession, landing_dir: str, standard_amounts: DataFrame,
                                  out_dir: str, presets: dict | None = None,
-                                 files_per_trigger: int = 1) -> DataFrame:
+                                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running recharge counts and amounts per (circle, event_date, class).
 
     Totals are taken from the rows that each micro-batch adds to the typed
@@ -82,7 +83,7 @@ def daily_recharge_totals_stream(spark: SparkSession, landing_dir: str, standard
         write_batch(classified.groupBy("circle", "event_date", cls)
                     .agg(F.count(F.lit(1)).alias("n_recharges"), F.sum("amount").alias("amount")), path, batch_id)
 
-    ingest_recharge_stream(spark, landing_dir, out_dir, files_per_trigger, add_totals)
+    ingest_recharge_stream(spark, landing_dir, out_dir, batch_bytes, add_totals)
     schema = "circle string, event_date date, recharge_class string, n_recharges bigint, amount bigint"
     return (spark.read.schema(schema).parquet(path).groupBy(*keys)
             .agg(F.sum("n_recharges").alias("n_recharges"), F.sum("amount").alias("amount"))
@@ -94,11 +95,11 @@ BASKET_COLUMNS = ["circle", "month", "msisdn", "items"]
 
 def bonus_baskets_stream(spark: SparkSession, landing_dir: str, standard_amounts: DataFrame,
                          out_dir: str, presets: dict | None = None,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Each subscriber's distinct bonus amounts per month, maintained as
     recharges land. A set ignores re-deliveries, so no de-duplication state
     is needed."""
-    stream = landing_stream(spark, landing_dir, "recharge_events", files_per_trigger)
+    stream = landing_stream(spark, landing_dir, "recharge_events", batch_bytes)
     valid = ingest.parse_recharges(stream).where(F.col("reason").isNull())
     bonus = classify_recharges(valid, standard_amounts, presets or KPI_PRESETS).where("is_bonus")
     baskets = (bonus.groupBy("circle", month_start("event_date").alias("month"), "msisdn")

@@ -8,17 +8,23 @@ from pyspark.sql import functions as F
 from prepaidlens.config import LATE_AFTER_DAYS, VOICE_MEASURES
 from prepaidlens.functions.dates import month_start
 from prepaidlens.sources import ingest
-from prepaidlens.streaming.common import landing_stream, latest_rows, run_until_caught_up, write_batch
+from prepaidlens.streaming.common import (
+    BATCH_BYTES,
+    landing_stream,
+    latest_rows,
+    run_until_caught_up,
+    write_batch,
+)
 
 MONTHLY_COLUMNS = ["circle", "month", "msisdn", *VOICE_MEASURES]
 
 
 def monthly_voice_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                                files_per_trigger: int = 1) -> DataFrame:
+                                batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running month-to-date voice and SMS totals per (circle, month, msisdn);
     rows with unreadable dates are quarantined by a second query on the same
     landing folder."""
-    parsed = ingest.parse_voice(landing_stream(spark, landing_dir, "voice_usage", files_per_trigger))
+    parsed = ingest.parse_voice(landing_stream(spark, landing_dir, "voice_usage", batch_bytes))
     totals = (parsed.where(F.col("reason").isNull())
               .groupBy("circle", month_start("call_date").alias("month"), "msisdn")
               .agg(*[F.sum(F.coalesce(F.col(m), F.lit(0.0))).alias(m) for m in VOICE_MEASURES]))
@@ -26,7 +32,7 @@ def monthly_voice_totals_stream(spark: SparkSession, landing_dir: str, out_dir:
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(
         lambda b, i: write_batch(b, path, i)), f"{out_dir}/_checkpoint")
 
-    bad = (ingest.parse_voice(landing_stream(spark, landing_dir, "voice_usage", files_per_trigger))
+    bad = (ingest.parse_voice(landing_stream(spark, landing_dir, "voice_usage", batch_bytes))
            .where(F.col("reason").isNotNull())
            .select("msisdn_raw", "circle", F.col("call_date_raw").alias("call_date"), "received_at",
                    "reason"))
@@ -41,7 +47,7 @@ QUARANTINE_SCHEMA = "msisdn string, circle string, call_date string, received_at
 
 
 def late_row_split_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                          late_after_days: int = LATE_AFTER_DAYS, files_per_trigger: int = 1) -> DataFrame:
+                          late_after_days: int = LATE_AFTER_DAYS, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Passes on-time voice rows to the typed table and quarantines late or
     undated ones. A row is late when it lands at or after midnight starting
     the day ``late_after_days`` after its call date. Returns the quarantine."""
@@ -62,6 +68,6 @@ def late_row_split_stream(spark: SparkSession, landing_dir: str, out_dir: str,
         finally:
             flagged.unpersist()
 
-    stream = landing_stream(spark, landing_dir, "voice_usage", files_per_trigger)
+    stream = landing_stream(spark, landing_dir, "voice_usage", batch_bytes)
     run_until_caught_up(stream.writeStream.foreachBatch(split), f"{out_dir}/_checkpoint")
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine).select(*QUARANTINE_COLUMNS)

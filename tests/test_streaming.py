@@ -144,3 +144,13 @@ def test_history_replaces_months_and_names_unfinished_ones(spark, scratch):
     history.replace(november, frame((november, "x")).limit(0))
     assert history.unfinished() == []
     assert [tuple(r) for r in history.read().collect()] == [(december, "a")]
+
+
+def test_files_that_landed_together_are_one_batch(spark, scratch):
+    """Many small files are merged in one micro-batch, with the same table as a result."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for i, rows in enumerate(WAVES):
+        _land(spark, landing, i, rows)
+    got = SR.ingest_recharge_stream(spark, f"{landing}/*", out)
+    assert sorted(r["txn_id"] for r in got.collect()) == [1, 2, 4, 6]
+    assert {r["batch_id"] for r in spark.read.parquet(f"{out}/table").collect()} == {0}
