@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from prepaidlens.config import KPI_NUMERIC, USAGE_FEATURES
 from prepaidlens.functions.aggregates import exact_quantiles
 from prepaidlens.operators.scaling import long_values
+from prepaidlens.session import shared_dir
 
 SEED = 20141101
 
@@ -33,6 +34,16 @@ def _vectors(df: DataFrame, cols) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
+def _training_vectors(points: DataFrame, cols) -> DataFrame:
+    """The points as feature vectors, written once to the shared folder.
+
+    They are not cached here: MLlib keeps vectors in memory itself, but leaves
+    a cached frame as it is and then decodes its rows in every iteration.
+    """
+    shared_dir(points.sparkSession)
+    return _vectors(points.select(*cols), cols).select("features").checkpoint()
+
+
 def total_sum_of_squares(df: DataFrame, cols) -> DataFrame:
     """Within-cluster sum of squares of a single cluster: squared deviations
     from the column means, summed over the columns."""
@@ -50,21 +61,19 @@ def kmeans_elbow(points: DataFrame, cols=USAGE_FEATURES, ks=range(1, 16), seed:
     """k, wss for each k: the k-means cost curve used to choose k.
 
     k = 1 is computed exactly from column variances; the other fits share one
-    persisted copy of the feature vectors and run as concurrent Spark jobs.
+    written copy of the feature vectors and run as concurrent Spark jobs.
     """
     spark = points.sparkSession
-    vectors = _vectors(points.select(*cols), cols).select("features").persist()
-    try:
-        def cost(k: int) -> tuple[int, float]:
-            if k == 1:
-                return k, float(total_sum_of_squares(points, cols).first()["wss"] or 0.0)
-            model = _kmeans(k, seed, max_iter).fit(vectors)
-            return k, float(model.summary.trainingCost)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
-            results = list(pool.map(cost, list(ks)))
-    finally:
-        vectors.unpersist()
+    vectors = _training_vectors(points, cols)
+
+    def cost(k: int) -> tuple[int, float]:
+        if k == 1:
+            return k, float(total_sum_of_squares(points, cols).first()["wss"] or 0.0)
+        model = _kmeans(k, seed, max_iter).fit(vectors)
+        return k, float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+        results = list(pool.map(cost, list(ks)))
     return spark.createDataFrame(results, "k int, wss double")
 
 
@@ -96,11 +105,7 @@ class SegmentModel:
 def fit_segments(points: DataFrame, cols=USAGE_FEATURES, k: int = 8, seed: int = SEED,
                  max_iter: int = 1000) -> tuple[SegmentModel, object]:
     """Fits k-means and returns the relabelled centres and the MLlib model."""
-    vectors = _vectors(points.select(*cols), cols).select("features").persist()
-    try:
-        model = _kmeans(k, seed, max_iter).fit(vectors)
-    finally:
-        vectors.unpersist()
+    model = _kmeans(k, seed, max_iter).fit(_training_vectors(points, cols))
     centres = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
     return SegmentModel(tuple(cols), tuple(centres)), model
 

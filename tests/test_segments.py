@@ -20,6 +20,16 @@ def test_elbow_k1_is_total_sum_of_squares(spark):
     assert curve[2] == pytest.approx(4.0)
 
 
+def test_fits_leave_caching_to_mllib(spark, monkeypatch):
+    """MLlib decodes a frame that is cached already in every iteration."""
+    fit, cached = G.KMeans.fit, []
+    monkeypatch.setattr(G.KMeans, "fit", lambda self, df: cached.append(df.storageLevel.useMemory) or fit(self, df))
+    df, _ = _blobs(spark, n=5)
+    G.kmeans_elbow(df, ["a", "b"], ks=[2, 3])
+    G.fit_segments(df, ["a", "b"], k=3)
+    assert cached == [False] * 3
+
+
 def test_segments_recover_blobs_and_hold_invariants(spark):
     df, centres = _blobs(spark)
     model, mllib_model = G.fit_segments(df, ["a", "b"], k=3)
