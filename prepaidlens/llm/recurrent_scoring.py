@@ -42,6 +42,7 @@ ROUNDS = 3
 LEARNING_RATE = 0.02
 SMOOTHING = 0.1
 TRAINED_DOCS = 32
+BLOCK = 16
 BATCH_DOCS = 512
 FREQUENT_WORDS = 1 << 16
 GROUPS = 256
@@ -118,46 +119,83 @@ def start_weights(counts: CorpusCounts, seed: int = 5) -> dict[str, np.ndarray]:
     return {k: w.astype(np.float32) for k, w in weights.items()}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def run_window(w: dict, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """Hidden states before each token of (docs, steps) ids, the state after them, and what made them.
 
-
-def run_window(w: dict, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Hidden states before each token of (docs, steps) ids, the state after them, and the gates."""
-    before, kept = np.empty((*ids.shape, HIDDEN), np.float32), []
-    for t in range(ids.shape[1]):
-        before[:, t] = state
-        given = w["embed"][ids[:, t]] + w["bias"]
-        past = state @ w["recur"]
-        gates = _sigmoid(given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN])
-        reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
-        kept.append((state, past[:, 2 * HIDDEN:], reset, update, new))
-        state = update * state + (1 - update) * new
-    return before, state, kept
+    Inside, documents are the last axis, so that each step works on whole blocks of memory.
+    """
+    docs, steps = ids.shape
+    dtype = w["embed"].dtype
+    given = np.ascontiguousarray((w["embed"][ids.T] + w["bias"]).swapaxes(1, 2))
+    recur = np.ascontiguousarray(w["recur"].T)
+    states, past = np.empty((steps + 1, HIDDEN, docs), dtype), np.empty((steps, 3 * HIDDEN, docs), dtype)
+    gates, news = np.empty((steps, 2 * HIDDEN, docs), dtype), np.empty((steps, HIDDEN, docs), dtype)
+    states[0] = state.T
+    for old, after, at_gates, at_new, gate, reset, update, by_past, past_new, all_past, new in zip(
+            states, states[1:], given[:, :2 * HIDDEN], given[:, 2 * HIDDEN:], gates, gates[:, :HIDDEN],
+            gates[:, HIDDEN:], past[:, :2 * HIDDEN], past[:, 2 * HIDDEN:], past, news):
+        np.matmul(recur, old, out=all_past)
+        np.add(at_gates, by_past, out=gate)  # the logistic function, as 0.5 + 0.5 * tanh(x / 2)
+        gate *= 0.5
+        np.tanh(gate, out=gate)
+        gate *= 0.5
+        gate += 0.5
+        np.multiply(reset, past_new, out=new)
+        new += at_new
+        np.tanh(new, out=new)
+        np.subtract(old, new, out=after)
+        after *= update
+        after += new
+    return states[:-1].transpose(2, 0, 1), states[-1].T, (states[:-1], past[:, 2 * HIDDEN:], gates, news)
+
+
+def _shifted(x: np.ndarray) -> np.ndarray:
+    """``x`` less one number a row, so that the row's exponentials neither overflow nor all vanish."""
+    top = x.max()
+    return x - (top if top - x.min() < 60 else x.max(axis=-1, keepdims=True))
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    x = _shifted(x)
+    return x - np.log(np.exp(x) @ np.ones((x.shape[-1], 1), x.dtype))
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(_shifted(x))
+    x /= x @ np.ones((x.shape[-1], 1), x.dtype)
+    return x
+
 
+def class_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Deals ids out to blocks of BLOCK places that each hold one class.
 
-def by_class(ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(class, places of the ids in it); places of one class are computed together."""
+    Returns the place of each id and the class of each block. The last block
+    of a class can have free places.
+    """
     classes = ids // CLASS_WORDS
+    sizes = np.bincount(classes, minlength=CLASSES)
+    blocks = -(-sizes // BLOCK)
+    shift = (np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(sizes) - sizes)
     order = np.argsort(classes, kind="stable")
-    edges = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(edges)):
-        yield int(c), order[edges[c]:edges[c + 1]]
+    places = np.empty(len(ids), np.int64)
+    places[order] = np.arange(len(ids)) + shift[classes[order]]
+    return places, np.repeat(np.arange(CLASSES), blocks)
+
+
+def _in_blocks(values: np.ndarray, places: np.ndarray, blocks: int) -> np.ndarray:
+    out = np.zeros((blocks * BLOCK, values.shape[1]), values.dtype)
+    out[places] = values
+    return out.reshape(blocks, BLOCK, -1)
 
 
 def token_log_probabilities(w: dict, hidden: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural log probability of each id given the hidden state before it."""
-    found = _log_softmax(hidden @ w["to_class"] + w["class_bias"])[np.arange(len(ids)), ids // CLASS_WORDS]
-    for c, at in by_class(ids):
-        inner = _log_softmax(hidden[at] @ w["to_word"][c] + w["word_bias"][c])
-        found[at] += inner[np.arange(len(at)), ids[at] % CLASS_WORDS]
-    return found
+    places, classes = class_blocks(ids)
+    inner = _log_softmax(_in_blocks(hidden, places, len(classes)) @ w["to_word"][classes]
+                         + w["word_bias"][classes][:, None])
+    outer = _log_softmax(hidden @ w["to_class"] + w["class_bias"])
+    return (outer[np.arange(len(ids)), ids // CLASS_WORDS]
+            + inner.reshape(-1, CLASS_WORDS)[places, ids % CLASS_WORDS])
 
 
 def gradients(w: dict, ids: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
@@ -166,39 +204,52 @@ def gradients(w: dict, ids: np.ndarray, real: np.ndarray, state: np.ndarray) ->
     Backpropagation stops at the start of the window. ``real`` marks tokens
     that are not padding.
     """
-    before, after, kept = run_window(w, ids, state)
+    before, after, (old, past, gates, new) = run_window(w, ids, state)
     g = {k: np.zeros_like(v) for k, v in w.items()}
-    hidden, flat, weight = before.reshape(-1, HIDDEN), ids.ravel(), real.ravel().astype(np.float32) / max(real.sum(), 1)
-    error = np.exp(_log_softmax(hidden @ w["to_class"] + w["class_bias"]))
+    hidden, flat = before.reshape(-1, HIDDEN), ids.ravel()
+    weight = (real.ravel() / max(real.sum(), 1)).astype(hidden.dtype)[:, None]
+    error = _softmax(hidden @ w["to_class"] + w["class_bias"])
     error[np.arange(len(flat)), flat // CLASS_WORDS] -= 1
-    error *= weight[:, None]
+    error *= weight
     g["to_class"], g["class_bias"] = hidden.T @ error, error.sum(0)
     back = error @ w["to_class"].T
-    for c, at in by_class(flat):
-        error = np.exp(_log_softmax(hidden[at] @ w["to_word"][c] + w["word_bias"][c]))
-        error[np.arange(len(at)), flat[at] % CLASS_WORDS] -= 1
-        error *= weight[at, None]
-        g["to_word"][c], g["word_bias"][c] = hidden[at].T @ error, error.sum(0)
-        back[at] += error @ w["to_word"][c].T
-    old, past, reset, update, new = map(np.array, zip(*kept))
-    by_new = (1 - update) * (1 - new ** 2)
-    by_reset, by_update = past * reset * (1 - reset), (old - new) * update * (1 - update)
-    back, carried = np.ascontiguousarray(back.reshape(before.shape).swapaxes(0, 1)), np.zeros_like(state)
-    to_given, to_past = (np.empty((*old.shape[:2], 3 * HIDDEN), before.dtype) for _ in range(2))
-    for t in range(ids.shape[1] - 1, -1, -1):
-        d_new = to_given[t, :, 2 * HIDDEN:] = carried * by_new[t]
-        d_past = to_past[t]
-        d_past[:, :HIDDEN] = d_new * by_reset[t]
-        d_past[:, HIDDEN:2 * HIDDEN] = carried * by_update[t]
-        d_past[:, 2 * HIDDEN:] = d_new * reset[t]
-        carried = carried * update[t] + d_past @ w["recur"].T + back[t]
-    to_given[..., :2 * HIDDEN] = to_past[..., :2 * HIDDEN]
-    to_given, to_past = to_given.reshape(-1, 3 * HIDDEN), to_past.reshape(-1, 3 * HIDDEN)
-    g["bias"], g["recur"] = to_given.sum(0), old.reshape(-1, HIDDEN).T @ to_past
-    flat = ids.T.ravel()
-    order = np.argsort(flat, kind="stable")
-    seen, starts = np.unique(flat[order], return_index=True)
-    g["embed"][seen] = np.add.reduceat(to_given[order], starts)
+
+    places, classes = class_blocks(flat)
+    given, to_word = _in_blocks(hidden, places, len(classes)), w["to_word"][classes]
+    error = _softmax(given @ to_word + w["word_bias"][classes][:, None])
+    error.reshape(-1, CLASS_WORDS)[places, flat % CLASS_WORDS] -= 1
+    error *= _in_blocks(weight, places, len(classes))  # free places weigh nothing
+    seen, starts = np.unique(classes, return_index=True)
+    g["to_word"][seen] = np.add.reduceat(given.swapaxes(1, 2) @ error, starts)
+    g["word_bias"][seen] = np.add.reduceat(error.sum(1), starts)
+    back += (error @ to_word.swapaxes(1, 2)).reshape(-1, HIDDEN)[places]
+
+    docs, steps = ids.shape
+    back = np.ascontiguousarray(back.reshape(docs, steps, HIDDEN).transpose(1, 2, 0))
+    reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
+    by_reset = past * reset * (1 - reset)
+    # Errors of a step: of the new state, carried on, of the update gate, of the reset gate, of the past's share.
+    by_state = np.stack([(1 - update) * (1 - new ** 2), update, (old - new) * update * (1 - update)], 1)
+    by_new = np.stack([by_reset, reset], 1)
+    errors = np.empty((steps, 5, HIDDEN, docs), back.dtype)
+    parts = w["recur"].reshape(HIDDEN, 3, HIDDEN)
+    recur = np.ascontiguousarray(parts[:, [1, 0, 2]].reshape(HIDDEN, -1))
+    carried = np.zeros((HIDDEN, docs), back.dtype)
+    for first, second, kept, to_past, from_state, from_new, later in zip(
+            errors[::-1, :3], errors[::-1, 3:], errors[::-1, 1],
+            errors.reshape(steps, 5 * HIDDEN, docs)[::-1, 2 * HIDDEN:], by_state[::-1], by_new[::-1], back[::-1]):
+        np.multiply(from_state, carried, out=first)
+        np.multiply(from_new, first[0], out=second)
+        carried = recur @ to_past
+        carried += kept
+        carried += later
+    errors = errors.transpose(1, 0, 3, 2).reshape(5, -1, HIDDEN)  # by step, then document
+    to_given = np.concatenate([errors[3], errors[2], errors[0]], 1)
+    to_past = np.concatenate([errors[3], errors[2], errors[4]], 1)
+    g["bias"], g["recur"] = to_given.sum(0), old.transpose(0, 2, 1).reshape(-1, HIDDEN).T @ to_past
+    cells = ids.T.reshape(-1, 1) * (3 * HIDDEN) + np.arange(3 * HIDDEN)
+    g["embed"] = (np.bincount(cells.ravel(), to_given.ravel(), w["embed"].size)
+                  .astype(to_given.dtype).reshape(w["embed"].shape))
     return g, after
 
 
@@ -215,9 +266,9 @@ class Trainer:
     """Adam over truncated windows, with the state carried from window to window of a document."""
 
     def __init__(self, weights: dict):
-        self.w = {k: v.copy() for k, v in weights.items()}
-        self.first = {k: np.zeros_like(v) for k, v in weights.items()}
-        self.second = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.flat = np.frombuffer(_pack(weights), np.float32).copy()
+        self.w = _unpack(self.flat, weights)
+        self.first, self.second = np.zeros_like(self.flat), np.zeros_like(self.flat)
         self.steps = 0
 
     def learn(self, documents: Iterable[np.ndarray]) -> int:
@@ -244,31 +295,45 @@ class Trainer:
     def step(self, g: dict, share: float) -> None:
         self.steps += 1
         scale = share * LEARNING_RATE * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
-        for k, v in g.items():
-            self.first[k] += 0.1 * (v - self.first[k])
-            self.second[k] += 0.01 * (v * v - self.second[k])
-            self.w[k] -= scale * self.first[k] / (np.sqrt(self.second[k]) + 1e-6)
+        g = np.concatenate([g[k].ravel() for k in _NAMES])
+        self.first *= 0.9
+        self.first += 0.1 * g
+        self.second *= 0.99
+        g *= g
+        g *= 0.01
+        self.second += g
+        change = np.sqrt(self.second)
+        change += 1e-6
+        np.divide(self.first, change, out=change)
+        change *= scale
+        self.flat -= change
+        if self.steps % 128 == 0:  # what has faded away would become subnormal numbers, which are slow
+            self.first[np.abs(self.first) < 1e-20] = 0
+            self.second[self.second < 1e-30] = 0
 
 
 def score_documents(w: dict, documents: list[np.ndarray]) -> np.ndarray:
     """log10 likelihood of whole documents, the state carried across windows.
 
-    Documents of like length run together; those that end leave the batch.
+    The longest start first, and one that ends gives its place to the next.
     """
     out = np.zeros(len(documents))
-    order = np.argsort([-len(d) for d in documents], kind="stable")
-    for start in range(0, len(order), BATCH_DOCS):
-        batch = order[start:start + BATCH_DOCS]
-        lengths = np.array([len(documents[i]) for i in batch])
-        state = np.zeros((len(batch), HIDDEN), np.float32)
-        for at in range(0, lengths[0], WINDOW):
-            running = int(np.searchsorted(-lengths, -at))  # longest first
-            ids, real = pad([documents[i][at:at + WINDOW] for i in batch[:running]])
-            before, state, _ = run_window(w, ids, state[:running])
-            found = np.zeros(real.shape)
-            found[real] = token_log_probabilities(w, before[real], ids[real])
-            out[batch[:running]] += found.sum(1)
-    return out / np.log(10)
+    waiting = iter(np.argsort([-len(d) for d in documents], kind="stable"))
+    running, state = [], np.zeros((0, HIDDEN), np.float32)  # (document, tokens done)
+    while True:
+        new = [(i, 0) for i in islice(waiting, BATCH_DOCS - len(running))]
+        running += new
+        if not running:
+            return out / np.log(10)
+        state = np.concatenate([state, np.zeros((len(new), HIDDEN), np.float32)])
+        ids, real = pad([documents[i][at:at + WINDOW] for i, at in running])
+        before, state, _ = run_window(w, ids, state)
+        found = np.zeros(real.shape)
+        found[real] = token_log_probabilities(w, before[real], ids[real])
+        out[[i for i, _ in running]] += found.sum(1)
+        more = [len(documents[i]) > at + WINDOW for i, at in running]
+        state = state[more]
+        running = [(i, at + WINDOW) for (i, at), on in zip(running, more) if on]
 
 
 def coder_of(counts: CorpusCounts) -> WordCodes:
@@ -287,8 +352,8 @@ def _pack(w: dict) -> bytes:
     return b"".join(w[k].astype(np.float32).tobytes() for k in _NAMES)
 
 
-def _unpack(data: bytes, like: dict) -> dict:
-    flat, at, out = np.frombuffer(data, np.float32), 0, {}
+def _unpack(flat: np.ndarray, like: dict) -> dict:
+    at, out = 0, {}
     for k in _NAMES:
         out[k] = flat[at:at + like[k].size].reshape(like[k].shape)
         at += like[k].size
@@ -333,7 +398,7 @@ def train(docs: DataFrame, counts: CorpusCounts, rounds: int = ROUNDS) -> dict:
     for number in range(rounds):
         found = average(one_round(weights, number))
         if found:
-            weights = _unpack(found[0], weights)
+            weights = _unpack(np.frombuffer(found[0], np.float32), weights)
     return weights
 
 
@@ -406,8 +471,8 @@ def score(docs: DataFrame, words: DataFrame, counts: CorpusCounts, weights: dict
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, group_totals = coder_of(counts), counts.log_group_totals
         for b in batches:
-            for at in range(0, b.num_rows, BATCH_DOCS * 4):
-                part = b.slice(at, BATCH_DOCS * 4)
+            for at in range(0, b.num_rows, BATCH_DOCS * 16):
+                part = b.slice(at, BATCH_DOCS * 16)
                 coded = [word_codes(t.as_py(), coder) for t in part.column(1)]
                 ids = [output_ids(c, outputs) for c in coded]
                 known, base, rare = [], [], []
