@@ -20,16 +20,17 @@ from prepaidlens.sources import ingest, sinks
 class KpiInputs:
     """Per-key monthly tables feeding the KPI table, declared once.
 
-    ``recharges`` are typed recharges, such as those of a lasting recharge
-    table; without them the raw feed is parsed.
+    ``recharges``, ``voice`` and ``data`` are typed rows, such as those of a
+    lasting recharge table; without them the raw feeds are parsed.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, presets: dict | None = None,
-                 month: int = STUDY_MONTH, year: int | None = None, recharges: DataFrame | None = None):
+                 month: int = STUDY_MONTH, year: int | None = None, recharges: DataFrame | None = None,
+                 voice: DataFrame | None = None, data: DataFrame | None = None):
         f = feeds(spark, tables_dir)
         self.cohort: Cohort = study(spark, tables_dir, presets or KPI_PRESETS, month, year, recharges=recharges)
-        self.voice = K.voice_totals(ingest.typed_voice(f.voice_usage), month, year)
-        self.data = K.data_totals(ingest.typed_data(f.data_usage), month, year)
+        self.voice = K.voice_totals(ingest.typed_voice(f.voice_usage) if voice is None else voice, month, year)
+        self.data = K.data_totals(ingest.typed_data(f.data_usage) if data is None else data, month, year)
         self.split = K.recharge_split(self.cohort.month_recharges)
         self.combos = B.combos(self.cohort.member_counts)
         self._feeds = f
