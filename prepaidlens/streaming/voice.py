@@ -54,19 +54,15 @@ def late_row_split_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     typed, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.parse_voice(batch)
+        # Not cached: a cached part is several times its files, and the second write needs few columns.
         late = F.col("received_at") >= F.date_add("call_date", late_after_days).cast("timestamp")
-        reason = F.coalesce(F.col("reason"), F.when(late, F.lit("late")))
-        flagged = parsed.withColumn("reason", reason).persist()
-        try:
-            write_batch(flagged.where(F.col("reason").isNull()).select(*ingest.VOICE_COLUMNS),
-                        typed, batch_id)
-            write_batch(flagged.where(F.col("reason").isNotNull())
-                        .select(F.col("msisdn_raw").alias("msisdn"), "circle",
-                                F.col("call_date_raw").alias("call_date"), "received_at", "reason"),
-                        quarantine, batch_id)
-        finally:
-            flagged.unpersist()
+        flagged = ingest.parse_voice(batch).withColumn(
+            "reason", F.coalesce(F.col("reason"), F.when(late, F.lit("late"))))
+        write_batch(flagged.where(F.col("reason").isNull()).select(*ingest.VOICE_COLUMNS), typed, batch_id)
+        write_batch(flagged.where(F.col("reason").isNotNull())
+                    .select(F.col("msisdn_raw").alias("msisdn"), "circle",
+                            F.col("call_date_raw").alias("call_date"), "received_at", "reason"),
+                    quarantine, batch_id)
 
     stream = landing_stream(spark, landing_dir, "voice_usage", batch_bytes)
     run_until_caught_up(stream.writeStream.foreachBatch(split), f"{out_dir}/_checkpoint")

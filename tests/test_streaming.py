@@ -1,7 +1,9 @@
 """Streaming jobs over landing files written by the test, with a restart
 between waves. All rows are made up for the test."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -154,3 +156,28 @@ def test_files_that_landed_together_are_one_batch(spark, scratch):
     got = SR.ingest_recharge_stream(spark, f"{landing}/*", out)
     assert sorted(r["txn_id"] for r in got.collect()) == [1, 2, 4, 6]
     assert {r["batch_id"] for r in spark.read.parquet(f"{out}/table").collect()} == {0}
+
+
+def _plans_written(monkeypatch, module):
+    """Collects the plan of every frame that the module's jobs write."""
+    plans, write = [], module.write_batch
+
+    def noted(df, path, batch_id):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            df.explain()
+        plans.append(text.getvalue())
+        write(df, path, batch_id)
+    monkeypatch.setattr(module, "write_batch", noted)
+    return plans
+
+
+def test_voice_batches_are_split_without_a_cached_copy(spark, scratch, monkeypatch):
+    """One task reads a part of the landed files, not a cached copy several times as large."""
+    plans, landing = _plans_written(monkeypatch, SV), os.path.join(scratch, "voice")
+    rows = [("9000000001", "KL", "11-02-14", *[1.0] * 6, dt.datetime(2014, 11, day)) for day in (3, 4)]
+    spark.createDataFrame(rows, SCHEMAS["voice_usage"]).write.parquet(os.path.join(landing, "a000"))
+    out = os.path.join(scratch, "late")
+    late = SV.late_row_split_stream(spark, f"{landing}/*", out)
+    assert [r["received_at"].day for r in late.collect()] == [4]
+    assert [r["received_at"].day for r in spark.read.parquet(f"{out}/table").collect()] == [3]
+    assert len(plans) == 2 and not any("InMemoryTableScan" in p for p in plans)
