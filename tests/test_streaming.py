@@ -181,3 +181,11 @@ def test_voice_batches_are_split_without_a_cached_copy(spark, scratch, monkeypat
     assert [r["received_at"].day for r in late.collect()] == [4]
     assert [r["received_at"].day for r in spark.read.parquet(f"{out}/table").collect()] == [3]
     assert len(plans) == 2 and not any("InMemoryTableScan" in p for p in plans)
+
+
+def test_recharge_batches_are_merged_without_a_cached_copy(spark, scratch, monkeypatch):
+    std = spark.createDataFrame(STANDARD, SCHEMAS["standard_amounts"])
+    plans, out = _plans_written(monkeypatch, SR), os.path.join(scratch, "out")
+    got = _run_in_two_waves(spark, scratch, lambda land: SR.daily_recharge_totals_stream(spark, land, std, out))
+    assert sum(r["n_recharges"] for r in got.collect()) == 4
+    assert len(plans) == 6 and not any("InMemoryTableScan" in p for p in plans)
