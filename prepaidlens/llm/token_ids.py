@@ -110,8 +110,9 @@ class PieceEncoder:
         if not text:
             return b""
         pieces = text.replace("\n", " \n").split(" ")
-        # With as many words as pieces, no white space touches other white space or an end.
-        if len(text.split()) != len(pieces):
+        words = text.split()
+        # If each piece is a word and there is no other white space, none touches other white space or an end.
+        if len(words) != len(pieces) or len("".join(words)) + len(words) - 1 != len(text):
             pieces = _SINGLE_SPACE.split(text)
         first = self._ids(pieces[0])
         rest = pieces[1:]

@@ -33,3 +33,10 @@ def test_same_ids_as_the_whole_text(pair, text):
 
 def test_null_and_empty_texts_hold_the_end_id_alone(pair):
     assert pair[0].document(None).tolist() == pair[0].document("").tolist() == [2]
+
+
+def test_other_white_space_does_not_hide_empty_lines(pair):
+    """Made-up text with as many words as pieces, though two line breaks touch."""
+    ours, whole = pair
+    text = "0\xa00\n\n\xa00"
+    assert ours.document(text)[:-1].tolist() == whole.encode(text, add_special_tokens=False).ids
