@@ -19,13 +19,14 @@ to the end of the text.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from functools import lru_cache
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,32 +45,15 @@ SMOOTHING = 0.1
 TRAINED_DOCS = 32
 BLOCK = 16
 BATCH_DOCS = 512
+SCORED_TOKENS = 1 << 12  # at a time, to stay in the processor's cache
 FREQUENT_WORDS = 1 << 16
 GROUPS = 256
 OWN_OUTPUTS = CLASSES * CLASS_WORDS - GROUPS
-CACHED_WORDS = 500_000
 FOLDS, HELD_OUT_FOLD = 10, 0
 END = b"\n"  # no word holds white space
 _NAMES = ("embed", "recur", "bias", "to_class", "class_bias", "to_word", "word_bias")
 
 
-class WordCodes(dict):
-    """Codes of words, cached: the rank of a frequent word, else a negative
-    64-bit hash whose lowest byte is the word's group."""
-
-    def __init__(self, frequent: dict[int, int]):
-        super().__init__()
-        self.frequent = frequent
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        code = xxhash.xxh3_64_intdigest(word) >> 1 & ~0xFF | zlib.crc32(word[-2:]) % GROUPS
-        code -= 1 << 63
-        self[word] = code = self.frequent.get(code, code)
-        return code
-
-
 @dataclass(frozen=True)
 class CorpusCounts:
     """Sums over all training tokens, and the counts of the most frequent words."""
@@ -89,6 +73,14 @@ class CorpusCounts:
     def log_group_totals(self) -> np.ndarray:
         return np.log10(self.group_tokens + SMOOTHING * (self.group_distinct + 1))
 
+    def ranked(self, codes: np.ndarray) -> np.ndarray:
+        """``codes`` with the rank in place of the code of each frequent word."""
+        if not len(self.codes):
+            return codes
+        order = np.argsort(self.codes)
+        at = order[np.searchsorted(self.codes, codes, sorter=order).clip(max=len(order) - 1)]
+        return np.where(self.codes[at] == codes, at, codes)
+
     def outputs(self) -> np.ndarray:
         """Model output of each frequent word."""
         out = (self.codes & 0xFF).astype(np.int32)
@@ -97,9 +89,22 @@ class CorpusCounts:
         return out
 
 
-def word_codes(text: bytes | None, codes: WordCodes) -> np.ndarray:
-    """Codes of the words, with A-Z lower-cased, and of the end mark."""
-    return np.array(list(map(codes.__getitem__, [*(text.lower().split() if text else ()), END])), np.int64)
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of binary ``texts``, with A-Z lower-cased, each text closed by the end mark.
+
+    Returns a code for each distinct word, the place there of each token, and
+    where each text starts among the tokens. A code is a negative 64-bit hash
+    whose lowest byte is the word's group.
+    """
+    lower = pc.ascii_lower(texts.cast(pa.binary()).fill_null(b"").view(pa.string()))
+    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lower, END.decode(), ""))
+    split = pc.ascii_split_whitespace(ended)  # the last piece, after the line break, is empty
+    tokens = split.values.dictionary_encode()
+    words = [word or END for word in tokens.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> np.uint64(1)
+    groups = np.fromiter(map(zlib.crc32, [word[-2:] for word in words]), np.int64, len(words)) % GROUPS
+    codes = (hashes.view(np.int64) & ~0xFF | groups) + np.iinfo(np.int64).min
+    return codes, tokens.indices.to_numpy(), split.offsets.to_numpy()
 
 
 def start_weights(counts: CorpusCounts, seed: int = 5) -> dict[str, np.ndarray]:
@@ -119,51 +124,81 @@ def start_weights(counts: CorpusCounts, seed: int = 5) -> dict[str, np.ndarray]:
     return {k: w.astype(np.float32) for k, w in weights.items()}
 
 
-def run_window(w: dict, ids: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+@lru_cache(4)
+def _forward_memory(steps: int, docs: int, dtype: np.dtype, traced: bool) -> tuple[tuple, list]:
+    """Arrays for one window, and the parts of them that each step uses."""
+    kept = steps if traced else 1
+    given, states = np.empty((steps, 3 * HIDDEN, docs), dtype), np.empty((steps + 1, HIDDEN, docs), dtype)
+    past, gates, news = (np.empty((kept, n * HIDDEN, docs), dtype) for n in (3, 2, 1))
+    by_step = zip(states, states[1:], given[:, :2 * HIDDEN], given[:, 2 * HIDDEN:], *map(cycle, (
+        gates, gates[:, :HIDDEN], gates[:, HIDDEN:], past[:, :2 * HIDDEN], past[:, 2 * HIDDEN:], past, news)))
+    return (given, states, past, gates, news), list(by_step)
+
+
+@lru_cache(4)
+def _backward_memory(steps: int, docs: int, dtype: np.dtype) -> tuple[tuple, list]:
+    """Arrays for the errors of one window, and the parts of them that each step uses, the last step first."""
+    errors = np.empty((steps, 6, HIDDEN, docs), dtype)
+    by_state, by_new = np.empty((steps, 3, HIDDEN, docs), dtype), np.empty((steps, 2, HIDDEN, docs), dtype)
+    by_step = zip(errors[:, 1:4], errors[:, 2], errors[:, 4:], errors.reshape(steps, 6 * HIDDEN, docs), by_state, by_new)
+    return (errors, by_state, by_new), list(by_step)[::-1]
+
+
+def run_window(w: dict, ids: np.ndarray, state: np.ndarray, traced: bool = True) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Hidden states before each token of (docs, steps) ids, the state after them, and what made them.
 
-    Inside, documents are the last axis, so that each step works on whole blocks of memory.
+    Inside, documents are the last axis, so that each step works on whole blocks of memory. The next window
+    of this size overwrites all but the state after. What made the states is complete only if ``traced``.
     """
     docs, steps = ids.shape
     dtype = w["embed"].dtype
-    given = np.ascontiguousarray((w["embed"][ids.T] + w["bias"]).swapaxes(1, 2))
-    recur = np.ascontiguousarray(w["recur"].T)
-    states, past = np.empty((steps + 1, HIDDEN, docs), dtype), np.empty((steps, 3 * HIDDEN, docs), dtype)
-    gates, news = np.empty((steps, 2 * HIDDEN, docs), dtype), np.empty((steps, HIDDEN, docs), dtype)
+    (given, states, past, gates, news), by_step = _forward_memory(steps, docs, dtype, traced)
+    # The logistic function is 0.5 + 0.5 * tanh(x / 2).
+    half = np.array(0.5, dtype)
+    embed, recur = w["embed"] + w["bias"], np.ascontiguousarray(w["recur"].T)
+    embed[:, :2 * HIDDEN] *= half
+    recur[:2 * HIDDEN] *= half
+    given[:] = embed.take(ids.T, 0).swapaxes(1, 2)
     states[0] = state.T
-    for old, after, at_gates, at_new, gate, reset, update, by_past, past_new, all_past, new in zip(
-            states, states[1:], given[:, :2 * HIDDEN], given[:, 2 * HIDDEN:], gates, gates[:, :HIDDEN],
-            gates[:, HIDDEN:], past[:, :2 * HIDDEN], past[:, 2 * HIDDEN:], past, news):
-        np.matmul(recur, old, out=all_past)
-        np.add(at_gates, by_past, out=gate)  # the logistic function, as 0.5 + 0.5 * tanh(x / 2)
-        gate *= 0.5
-        np.tanh(gate, out=gate)
-        gate *= 0.5
-        gate += 0.5
-        np.multiply(reset, past_new, out=new)
-        new += at_new
-        np.tanh(new, out=new)
-        np.subtract(old, new, out=after)
-        after *= update
-        after += new
-    return states[:-1].transpose(2, 0, 1), states[-1].T, (states[:-1], past[:, 2 * HIDDEN:], gates, news)
-
-
-def _shifted(x: np.ndarray) -> np.ndarray:
-    """``x`` less one number a row, so that the row's exponentials neither overflow nor all vanish."""
-    top = x.max()
-    return x - (top if top - x.min() < 60 else x.max(axis=-1, keepdims=True))
-
-
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = _shifted(x)
-    return x - np.log(np.exp(x) @ np.ones((x.shape[-1], 1), x.dtype))
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(_shifted(x))
-    x /= x @ np.ones((x.shape[-1], 1), x.dtype)
-    return x
+    for old, after, at_gates, at_new, gate, reset, update, by_past, past_new, all_past, new in by_step:
+        np.dot(recur, old, all_past)
+        np.add(at_gates, by_past, gate)
+        np.tanh(gate, gate)
+        np.multiply(gate, half, gate)
+        np.add(gate, half, gate)
+        np.multiply(reset, past_new, new)
+        np.add(new, at_new, new)
+        np.tanh(new, new)
+        np.subtract(old, new, after)
+        np.multiply(after, update, after)
+        np.add(after, new, after)
+    return states[:-1].transpose(2, 0, 1), states[-1].T.copy(), (states[:-1], past[:, 2 * HIDDEN:], gates, news)
+
+
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of the last axis and their sums. Takes a number off each row of ``x`` where they could
+    overflow or all vanish."""
+    if x.size and max(x.max(), -x.min()) > 60:
+        x -= x.max(axis=-1, keepdims=True)
+    e = np.exp(x)
+    return e, e @ np.ones((x.shape[-1], 1), x.dtype)
+
+
+def _log_softmax_at(x: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Log softmax of ``x`` over its last axis, at one place for each of ``rows``."""
+    total = _exponentials(x)[1]
+    return x.reshape(-1).take(rows * x.shape[-1] + columns) - np.log(total).reshape(-1).take(rows)
+
+
+def _softmax_errors(x: np.ndarray, rows: np.ndarray, columns: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient with respect to ``x`` of the weighted loss where ``columns`` are right in ``rows``; others weigh
+    nothing."""
+    error, total = _exponentials(x)
+    by_row = np.zeros(total.size, x.dtype)
+    by_row[rows] = weight
+    error *= by_row.reshape(total.shape) / total
+    error.reshape(-1)[rows * x.shape[-1] + columns] -= weight
+    return error
 
 
 def class_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +211,7 @@ def class_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.bincount(classes, minlength=CLASSES)
     blocks = -(-sizes // BLOCK)
     shift = (np.cumsum(blocks) - blocks) * BLOCK - (np.cumsum(sizes) - sizes)
-    order = np.argsort(classes, kind="stable")
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
     places = np.empty(len(ids), np.int64)
     places[order] = np.arange(len(ids)) + shift[classes[order]]
     return places, np.repeat(np.arange(CLASSES), blocks)
@@ -191,11 +226,12 @@ def _in_blocks(values: np.ndarray, places: np.ndarray, blocks: int) -> np.ndarra
 def token_log_probabilities(w: dict, hidden: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Natural log probability of each id given the hidden state before it."""
     places, classes = class_blocks(ids)
-    inner = _log_softmax(_in_blocks(hidden, places, len(classes)) @ w["to_word"][classes]
-                         + w["word_bias"][classes][:, None])
-    outer = _log_softmax(hidden @ w["to_class"] + w["class_bias"])
-    return (outer[np.arange(len(ids)), ids // CLASS_WORDS]
-            + inner.reshape(-1, CLASS_WORDS)[places, ids % CLASS_WORDS])
+    inner = _in_blocks(hidden, places, len(classes)) @ w["to_word"][classes]
+    inner += w["word_bias"][classes][:, None]
+    outer = hidden @ w["to_class"]
+    outer += w["class_bias"]
+    return (_log_softmax_at(outer, np.arange(len(ids)), ids // CLASS_WORDS)
+            + _log_softmax_at(inner, places, ids % CLASS_WORDS))
 
 
 def gradients(w: dict, ids: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
@@ -204,52 +240,54 @@ def gradients(w: dict, ids: np.ndarray, real: np.ndarray, state: np.ndarray) ->
     Backpropagation stops at the start of the window. ``real`` marks tokens
     that are not padding.
     """
-    before, after, (old, past, gates, new) = run_window(w, ids, state)
-    g = {k: np.zeros_like(v) for k, v in w.items()}
-    hidden, flat = before.reshape(-1, HIDDEN), ids.ravel()
-    weight = (real.ravel() / max(real.sum(), 1)).astype(hidden.dtype)[:, None]
-    error = _softmax(hidden @ w["to_class"] + w["class_bias"])
-    error[np.arange(len(flat)), flat // CLASS_WORDS] -= 1
-    error *= weight
-    g["to_class"], g["class_bias"] = hidden.T @ error, error.sum(0)
+    _, after, (old, past, gates, new) = run_window(w, ids, state)
+    steps, _, docs = old.shape
+    g, dtype = {}, old.dtype
+    # Tokens lie by step, then document.
+    hidden, flat = old.swapaxes(1, 2).reshape(-1, HIDDEN), ids.T.ravel()
+    weight = (real.T.ravel() / max(np.count_nonzero(real), 1)).astype(dtype)
+    given = hidden @ w["to_class"]
+    given += w["class_bias"]
+    error = _softmax_errors(given, np.arange(len(flat)), flat // CLASS_WORDS, weight)
+    g["to_class"], g["class_bias"] = hidden.T @ error, np.ones(len(flat), dtype) @ error
     back = error @ w["to_class"].T
 
     places, classes = class_blocks(flat)
-    given, to_word = _in_blocks(hidden, places, len(classes)), w["to_word"][classes]
-    error = _softmax(given @ to_word + w["word_bias"][classes][:, None])
-    error.reshape(-1, CLASS_WORDS)[places, flat % CLASS_WORDS] -= 1
-    error *= _in_blocks(weight, places, len(classes))  # free places weigh nothing
-    seen, starts = np.unique(classes, return_index=True)
-    g["to_word"][seen] = np.add.reduceat(given.swapaxes(1, 2) @ error, starts)
-    g["word_bias"][seen] = np.add.reduceat(error.sum(1), starts)
-    back += (error @ to_word.swapaxes(1, 2)).reshape(-1, HIDDEN)[places]
+    blocks, to_word = _in_blocks(hidden, places, len(classes)), w["to_word"][classes]
+    given = blocks @ to_word
+    given += w["word_bias"][classes][:, None]
+    error = _softmax_errors(given, places, flat % CLASS_WORDS, weight)
+    of_class = (np.arange(CLASSES)[:, None] == classes).astype(dtype)  # adds up the blocks of each class
+    g["to_word"] = (of_class @ (blocks.swapaxes(1, 2) @ error).reshape(len(classes), -1)).reshape(w["to_word"].shape)
+    g["word_bias"] = of_class @ (np.ones((1, BLOCK), dtype) @ error)[:, 0]
+    back += (error @ to_word.swapaxes(1, 2)).reshape(-1, HIDDEN).take(places, 0)
 
-    docs, steps = ids.shape
-    back = np.ascontiguousarray(back.reshape(docs, steps, HIDDEN).transpose(1, 2, 0))
     reset, update = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    by_reset = past * reset * (1 - reset)
-    # Errors of a step: of the new state, carried on, of the update gate, of the reset gate, of the past's share.
-    by_state = np.stack([(1 - update) * (1 - new ** 2), update, (old - new) * update * (1 - update)], 1)
-    by_new = np.stack([by_reset, reset], 1)
-    errors = np.empty((steps, 5, HIDDEN, docs), back.dtype)
-    parts = w["recur"].reshape(HIDDEN, 3, HIDDEN)
-    recur = np.ascontiguousarray(parts[:, [1, 0, 2]].reshape(HIDDEN, -1))
-    carried = np.zeros((HIDDEN, docs), back.dtype)
-    for first, second, kept, to_past, from_state, from_new, later in zip(
-            errors[::-1, :3], errors[::-1, 3:], errors[::-1, 1],
-            errors.reshape(steps, 5 * HIDDEN, docs)[::-1, 2 * HIDDEN:], by_state[::-1], by_new[::-1], back[::-1]):
-        np.multiply(from_state, carried, out=first)
-        np.multiply(from_new, first[0], out=second)
-        carried = recur @ to_past
-        carried += kept
-        carried += later
-    errors = errors.transpose(1, 0, 3, 2).reshape(5, -1, HIDDEN)  # by step, then document
-    to_given = np.concatenate([errors[3], errors[2], errors[0]], 1)
-    to_past = np.concatenate([errors[3], errors[2], errors[4]], 1)
-    g["bias"], g["recur"] = to_given.sum(0), old.transpose(0, 2, 1).reshape(-1, HIDDEN).T @ to_past
-    cells = ids.T.reshape(-1, 1) * (3 * HIDDEN) + np.arange(3 * HIDDEN)
-    g["embed"] = (np.bincount(cells.ravel(), to_given.ravel(), w["embed"].size)
-                  .astype(to_given.dtype).reshape(w["embed"].shape))
+    # Errors of a step: by its own token, carried on, of the new state, of the update gate, of the reset gate, of the past's share.
+    (errors, by_state, by_new), by_step = _backward_memory(steps, docs, dtype)
+    rest = 1 - update
+    by_state[:, 0] = update
+    np.multiply(rest, 1 - new * new, out=by_state[:, 1])
+    rest *= update
+    np.multiply(rest, old - new, out=by_state[:, 2])
+    np.multiply(past, reset - reset * reset, out=by_new[:, 0])
+    by_new[:, 1] = reset
+    errors[:, 0] = back.reshape(steps, docs, HIDDEN).swapaxes(1, 2)
+    # What reaches the state before a step: the first two whole, those of the gates and the past by their weights.
+    parts, whole = w["recur"].reshape(HIDDEN, 3, HIDDEN), np.eye(HIDDEN, dtype=dtype)
+    recur = np.concatenate([whole, whole, 0 * whole, parts[:, 1], parts[:, 0], parts[:, 2]], 1)
+    carried = np.zeros((HIDDEN, docs), dtype)
+    for first, of_new, second, all_errors, from_state, from_new in by_step:
+        np.multiply(from_state, carried, first)
+        np.multiply(from_new, of_new, second)
+        np.dot(recur, all_errors, carried)
+    errors = errors[:, 2:].transpose(1, 2, 0, 3).reshape(4, HIDDEN, -1)
+    to_given, to_past = errors[2::-1].reshape(3 * HIDDEN, -1), errors[1:].reshape(3 * HIDDEN, -1)
+    g["bias"] = to_given @ np.ones(len(flat), dtype)
+    g["recur"] = (to_past @ hidden).reshape(3, HIDDEN, HIDDEN)[[1, 0, 2]].reshape(-1, HIDDEN).T
+    cells = flat.astype(np.int64) * (3 * HIDDEN) + np.arange(3 * HIDDEN)[:, None]
+    g["embed"] = np.zeros_like(w["embed"])
+    np.add.at(g["embed"].reshape(-1), cells.ravel(), to_given.ravel())
     return g, after
 
 
@@ -296,15 +334,15 @@ class Trainer:
         self.steps += 1
         scale = share * LEARNING_RATE * (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         g = np.concatenate([g[k].ravel() for k in _NAMES])
+        # Both moments are kept as plain sums, 10 and 100 times the means.
         self.first *= 0.9
-        self.first += 0.1 * g
+        self.first += g
         self.second *= 0.99
         g *= g
-        g *= 0.01
         self.second += g
-        change = np.sqrt(self.second)
-        change += 1e-6
-        np.divide(self.first, change, out=change)
+        change = np.sqrt(self.second, g)
+        change += 1e-5
+        np.divide(self.first, change, change)
         change *= scale
         self.flat -= change
         if self.steps % 128 == 0:  # what has faded away would become subnormal numbers, which are slow
@@ -327,19 +365,16 @@ def score_documents(w: dict, documents: list[np.ndarray]) -> np.ndarray:
             return out / np.log(10)
         state = np.concatenate([state, np.zeros((len(new), HIDDEN), np.float32)])
         ids, real = pad([documents[i][at:at + WINDOW] for i, at in running])
-        before, state, _ = run_window(w, ids, state)
-        found = np.zeros(real.shape)
-        found[real] = token_log_probabilities(w, before[real], ids[real])
-        out[[i for i, _ in running]] += found.sum(1)
+        before, state, _ = run_window(w, ids, state, False)
+        hidden, flat = before.swapaxes(0, 1).reshape(-1, HIDDEN), ids.T.ravel()
+        found = np.concatenate([token_log_probabilities(w, hidden[at:at + SCORED_TOKENS], flat[at:at + SCORED_TOKENS])
+                                for at in range(0, len(flat), SCORED_TOKENS)])
+        out[[i for i, _ in running]] += np.where(real.T, found.reshape(real.T.shape), 0).sum(0, dtype=np.float64)
         more = [len(documents[i]) > at + WINDOW for i, at in running]
         state = state[more]
         running = [(i, at + WINDOW) for (i, at), on in zip(running, more) if on]
 
 
-def coder_of(counts: CorpusCounts) -> WordCodes:
-    return WordCodes({int(c): i for i, c in enumerate(counts.codes)})
-
-
 def output_ids(codes: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     """Model outputs of word codes."""
     ids = (codes & 0xFF).astype(np.int32)
@@ -383,10 +418,15 @@ def train(docs: DataFrame, counts: CorpusCounts, rounds: int = ROUNDS) -> dict:
 
     def one_round(start: dict, number: int) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer, coder = Trainer(start), coder_of(counts)
-            texts = (text.as_py() for b in batches for text in b.column(0))
-            n = trainer.learn(output_ids(word_codes(raw, coder), outputs) for raw in texts
-                              if zlib.crc32(raw or b"", 1) % rounds == number)
+            def documents() -> Iterator[np.ndarray]:
+                for b in batches:
+                    own = [zlib.crc32(text.as_py() or b"", 1) % rounds == number for text in b.column(0)]
+                    codes, tokens, starts = split_words(b.column(0).filter(pa.array(own, pa.bool_())))
+                    ids = output_ids(counts.ranked(codes), outputs)[tokens]
+                    yield from (ids[start:end] for start, end in zip(starts, starts[1:]))
+
+            trainer = Trainer(start)
+            n = trainer.learn(documents())
             if n:
                 part = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_arrays(
@@ -405,21 +445,10 @@ def train(docs: DataFrame, counts: CorpusCounts, rounds: int = ROUNDS) -> dict:
 def count_words(docs: DataFrame) -> DataFrame:
     """(code, n): how often each word occurs in the texts; tasks add up before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, found = WordCodes({}), Counter()
-
-        def table() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["code", "n"])
-
         for b in batches:
-            for text in b.column(0):
-                raw = text.as_py()
-                found.update(map(coder.__getitem__, [*(raw.lower().split() if raw else ()), END]))
-                if len(found) >= CACHED_WORDS:
-                    yield table()
-                    found.clear()
-        if found:
-            yield table()
+            codes, tokens, _ = split_words(b.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes), pa.array(np.bincount(tokens, minlength=len(codes)))], ["code", "n"])
 
     rows = docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(run, "code bigint, n bigint")
     return rows.groupBy("code").agg(F.sum("n").alias("n"))
@@ -465,28 +494,30 @@ def score(docs: DataFrame, words: DataFrame, counts: CorpusCounts, weights: dict
     Returns doc_id, n_tokens, n_known, base_score and score, both in log10. A
     null or empty text is the end mark alone. Repeated rows are scored each.
     """
-    outputs, frequent = counts.outputs(), np.log10(counts.counts + SMOOTHING)
-    shared = np.arange(len(outputs)) >= OWN_OUTPUTS
+    outputs, frequent, group_totals = counts.outputs(), np.log10(counts.counts + SMOOTHING), counts.log_group_totals
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, group_totals = coder_of(counts), counts.log_group_totals
         for b in batches:
             for at in range(0, b.num_rows, BATCH_DOCS * 16):
                 part = b.slice(at, BATCH_DOCS * 16)
-                coded = [word_codes(t.as_py(), coder) for t in part.column(1)]
-                ids = [output_ids(c, outputs) for c in coded]
-                known, base, rare = [], [], []
-                model = score_documents(weights, ids)
-                for k, (c, i) in enumerate(zip(coded, ids)):
-                    often = c[c >= 0]
-                    known.append(len(often))
-                    base.append(frequent[often].sum() - len(c) * counts.log_total)
-                    # Words that share an output also take their share of its group.
-                    model[k] += frequent[often[shared[often]]].sum() - group_totals[i[i < GROUPS]].sum()
-                    rare.append(c[c < 0])
+                codes, tokens, starts = split_words(part.column(1))
+                codes = counts.ranked(codes)
+                ids, often = output_ids(codes, outputs), codes >= 0
+                log = np.zeros(len(codes))
+                log[often] = frequent[codes[often]]
+                # Words that share an output also take their share of its group.
+                share = np.zeros(len(codes))
+                share[ids < GROUPS] = log[ids < GROUPS] - group_totals[ids[ids < GROUPS]]
+                total = lambda of_word: np.add.reduceat(of_word[tokens], starts[:-1])
+                sizes, known = np.diff(starts), total(often.astype(np.int64))
+                base = total(log) - sizes * counts.log_total
+                model = score_documents(weights, np.split(ids[tokens], starts[1:-1])) + total(share)
+                spelt = codes[tokens]
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.append(0, np.cumsum(sizes - known)), pa.int32()), pa.array(spelt[spelt < 0]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(c) for c in coded], pa.int64()), pa.array(known, pa.int64()),
-                     pa.array(base, pa.float64()), pa.array(model, pa.float64()), pa.array(rare, pa.list_(pa.int64()))],
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
+                     pa.array(base, pa.float64()), pa.array(model, pa.float64()), rare],
                     ["doc_id", "n_tokens", "known", "base", "model", "rare"])
 
     scored = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
